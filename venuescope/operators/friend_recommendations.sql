@@ -1,0 +1,30 @@
+-- Friend-suggested venues per profile user, written row by row over every
+-- socialgraph row (no edge weights), as an independent statement of the scorer.
+WITH pr AS (
+  SELECT user_id, venue_id, avg(CAST(rating AS DOUBLE)) AS r FROM ratings GROUP BY user_id, venue_id
+), prof AS (
+  SELECT DISTINCT u.id FROM users u JOIN checkins c ON c.user_id = u.id
+), vis AS (
+  SELECT DISTINCT c.user_id, c.venue_id
+  FROM checkins c JOIN prof p ON c.user_id = p.id
+  WHERE c.venue_id IS NOT NULL
+), uv AS (
+  SELECT v.user_id, v.venue_id, pr.r FROM vis v LEFT JOIN pr USING (user_id, venue_id)
+), contrib AS (
+  SELECT s.first_user_id AS user_id, g.venue_id, g.r
+  FROM socialgraph s
+  JOIN prof pu ON pu.id = s.first_user_id
+  JOIN uv g ON g.user_id = s.second_user_id
+  WHERE g.r IS NOT NULL
+), f AS (
+  SELECT user_id, venue_id, avg(r) AS f FROM contrib GROUP BY user_id, venue_id
+), scored AS (
+  SELECT f.user_id, f.venue_id,
+         CASE WHEN o.r IS NULL THEN f.f
+              WHEN round(o.r, 9) >= round(f.f, 9) THEN o.r + f.f
+              ELSE (o.r + f.f) / 2 END AS score
+  FROM f LEFT JOIN uv o ON o.user_id = f.user_id AND o.venue_id = f.venue_id
+)
+SELECT user_id, venue_id, score,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, venue_id) AS INTEGER) AS rank
+FROM scored
