@@ -1,39 +1,45 @@
 """Geohash cells and prefix-based distances as native Spark expressions.
 
-Both functions stay inside whole-stage code generation: a point is quantised to
-30 bits per axis, the two axes are interleaved into one 60-bit Morton code with
-shifts and masks, and cells and distances are read from that code. No Python
-worker is involved.
+Both functions stay inside whole-stage code generation; no Python worker is
+involved. A point is quantised to 30 bits per axis and the two axes are
+interleaved into one 60-bit Morton code, longitude bit first, by looking up
+each byte of an axis in a table of spread bytes. The geohash text is that code
+in base 32 with the geohash alphabet; the common prefix of two 12-character
+geohashes follows from the bit length of the XOR of their codes.
 
 A NULL or NaN coordinate yields NULL; it never falls into a real cell.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Standard geohash alphabet (base 32, without a, i, l, o).
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
+# Digits that Spark's conv() uses for base 32, mapped onto the alphabet above.
+_CONV_DIGITS = "0123456789abcdefghijklmnopqrstuv"
 
 # Approximate distance in km for a common geohash prefix of p characters,
 # p = 0..10 (the classic approximate-distance geohash table, in metres / 1000).
 PREFIX_DISTANCE_KM = (
     20000.0, 5003.53, 625.441, 123.264, 19.545, 3.803, 0.61, 0.118, 0.019, 0.00371, 0.0006,
 )
+MAX_PREFIX = 10
 
 # Bits per axis for a 12-character geohash (60 bits in total).
 AXIS_BITS = 30
+CODE_BITS = 2 * AXIS_BITS
 _AXIS_MAX = (1 << AXIS_BITS) - 1
 
-# Masks that spread the low 32 bits of a long into the even bit positions.
-_SPREAD_STEPS = (
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-)
+
+def _spread_byte(b: int) -> int:
+    """Move bit i of a byte to bit 2i."""
+    return sum(((b >> i) & 1) << (2 * i) for i in range(8))
+
+
+# Spread value of every byte, built from the rule above.
+SPREAD_TABLE = tuple(_spread_byte(b) for b in range(256))
 
 
 def _as_col(c) -> Column:
@@ -52,17 +58,20 @@ def _quantise(value: Column, offset: float, span: float) -> Column:
 
 
 def _spread(v: Column) -> Column:
-    for shift, mask in _SPREAD_STEPS:
-        v = (v.bitwiseOR(F.shiftleft(v, shift))).bitwiseAND(F.lit(mask))
-    return v
+    table = F.array(*[F.lit(t).cast("long") for t in SPREAD_TABLE])
+    out = None
+    for k in range(4):
+        byte = F.shiftright(v, 8 * k).bitwiseAND(F.lit(255))
+        part = F.shiftleft(F.element_at(table, (byte + 1).cast("int")), 16 * k)
+        out = part if out is None else out.bitwiseOR(part)
+    return out
 
 
 def morton_code(lat, lon) -> Column:
     """60-bit interleaved code of a point, longitude bit first; NULL for no point."""
     lat, lon = _as_col(lat), _as_col(lon)
-    x = _quantise(lon, 180.0, 360.0)
-    y = _quantise(lat, 90.0, 180.0)
-    code = F.shiftleft(_spread(x), 1).bitwiseOR(_spread(y))
+    code = F.shiftleft(_spread(_quantise(lon, 180.0, 360.0)), 1).bitwiseOR(
+        _spread(_quantise(lat, 90.0, 180.0)))
     return F.when(_is_point(lat, lon), code)
 
 
@@ -70,27 +79,63 @@ def geohash(lat, lon, precision: int = 4) -> Column:
     """Standard geohash of ``precision`` characters (1 to 12); edge points go to the upper cell."""
     if not 1 <= precision <= 12:
         raise ValueError("precision must be between 1 and 12")
-    code = morton_code(lat, lon)
-    chars = []
-    for i in range(precision):
-        shift = 60 - 5 * (i + 1)
-        idx = F.shiftright(code, shift).bitwiseAND(F.lit(31))
-        chars.append(F.substring(F.lit(GEOHASH_ALPHABET), (idx + 1).cast("int"), F.lit(1)))
-    return F.concat(*chars)
+    top = F.shiftright(morton_code(lat, lon), CODE_BITS - 5 * precision)
+    digits = F.lpad(F.conv(top.cast("string"), 10, 32), precision, "0")
+    return F.translate(F.lower(digits), _CONV_DIGITS, GEOHASH_ALPHABET)
+
 
+def common_prefix_length(code_a: Column, code_b: Column, cap: int = MAX_PREFIX) -> Column:
+    """Characters shared at the start of two 12-character geohashes given as codes, capped.
 
-def common_prefix_length(code_a: Column, code_b: Column, cap: int = 10) -> Column:
-    """Length in characters of the common prefix of two 12-character geohashes, capped."""
-    diff = code_a.bitwiseXOR(code_b)
-    expr = F.lit(0)
-    # Longest prefix first: the first k characters agree when diff < 2^(60 - 5k).
-    for k in range(1, cap + 1):
-        expr = F.when(diff < F.lit(1 << (60 - 5 * k)), F.lit(k)).otherwise(expr)
-    return F.when(diff.isNotNull(), expr)
+    The codes agree on their leading 60 - bitlength(a XOR b) bits; every five
+    equal bits are one equal character.
+    """
+    diff_bits = F.length(F.bin(code_a.bitwiseXOR(code_b)))
+    chars = F.floor((F.lit(CODE_BITS) - diff_bits) / F.lit(5)).cast("int")
+    # A CASE rather than least(), which would turn a NULL into the cap.
+    return F.when(chars > F.lit(cap), F.lit(cap)).otherwise(chars)
 
 
 def approx_distance_km(a_lat, a_lon, b_lat, b_lon) -> Column:
     """Approximate km between two points from the common prefix of their 12-character geohashes."""
     p = common_prefix_length(morton_code(a_lat, a_lon), morton_code(b_lat, b_lon))
     table = F.array(*[F.lit(km) for km in PREFIX_DISTANCE_KM])
-    return F.element_at(table, (p + 1).cast("int"))
+    # element_at with a NULL index does not reliably give NULL, so guard it.
+    return F.when(p.isNotNull(), F.element_at(table, p + 1))
+
+
+def _sql_spread(v: str) -> str:
+    table = "array(" + ", ".join(f"{t}L" for t in SPREAD_TABLE) + ")"
+    parts = [f"shiftleft(element_at({table}, CAST(((shiftright({v}, {8 * k})) & 255) + 1 AS INT)), {16 * k})"
+             for k in range(4)]
+    return " | ".join(parts)
+
+
+def _sql_quantise(v: str, offset: float, span: float) -> str:
+    return (f"CAST(floor(least(greatest(({v} + {offset}D) / {span}D * {float(1 << AXIS_BITS)}D, 0.0D), "
+            f"{float(_AXIS_MAX)}D)) AS BIGINT)")
+
+
+def register_sql_functions(spark: SparkSession) -> None:
+    """Register ``encode_geohash(lat, lon)`` and ``approx_dist(a_lat, a_lon, b_lat, b_lon)`` for SQL.
+
+    They are SQL functions, so the analyser inlines their bodies into each plan;
+    a helper ``geo_morton_code(lat, lon)`` holds the shared quantise-and-interleave step.
+    """
+    x = _sql_quantise("lon", 180.0, 360.0)
+    y = _sql_quantise("lat", 90.0, 180.0)
+    morton = (f"CASE WHEN lat IS NULL OR lon IS NULL OR isnan(lat) OR isnan(lon) THEN NULL "
+              f"ELSE shiftleft({_sql_spread(x)}, 1) | ({_sql_spread(y)}) END")
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION geo_morton_code(lat DOUBLE, lon DOUBLE) "
+              f"RETURNS BIGINT RETURN {morton}")
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION encode_geohash(lat DOUBLE, lon DOUBLE) RETURNS STRING "
+        f"RETURN translate(lower(lpad(conv(CAST(shiftright(geo_morton_code(lat, lon), {CODE_BITS - 20}) "
+        f"AS STRING), 10, 32), 4, '0')), '{_CONV_DIGITS}', '{GEOHASH_ALPHABET}')")
+    table = "array(" + ", ".join(f"{km}D" for km in PREFIX_DISTANCE_KM) + ")"
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION approx_dist(a_lat DOUBLE, a_lon DOUBLE, "
+        "b_lat DOUBLE, b_lon DOUBLE) RETURNS DOUBLE "
+        f"RETURN CASE WHEN geo_morton_code(a_lat, a_lon) IS NULL OR geo_morton_code(b_lat, b_lon) IS NULL "
+        f"THEN NULL ELSE element_at({table}, CAST(least(floor(({CODE_BITS} - length(bin("
+        f"geo_morton_code(a_lat, a_lon) ^ geo_morton_code(b_lat, b_lon)))) / 5), {MAX_PREFIX}) AS INT) + 1) END")

@@ -94,6 +94,15 @@ def friend_recommendations(users: DataFrame, checkins: DataFrame, ratings: DataF
     """
     pairs = profile_pair_stats(users, checkins, ratings)
     edges = weighted_profile_edges(users, checkins, socialgraph)
+    return score_friend_venues(pairs, edges, top)
+
+
+def score_friend_venues(pairs: DataFrame, edges: DataFrame, top: int | None = None) -> DataFrame:
+    """The friend-venue scorer over prepared inputs.
+
+    ``pairs``: profile users' visited pairs (user_id, venue_id, rating);
+    ``edges``: profile-to-profile edges (user_id, friend_id, weight).
+    """
     fs = _friend_side(pairs).where(F.col("f_rating").isNotNull())
     contrib = edges.join(fs, "friend_id").groupBy("user_id", "venue_id").agg(
         (F.sum(F.col("weight") * F.col("f_rating")) / F.sum("weight")).alias("f"))
@@ -117,10 +126,15 @@ def shared_venues(users: DataFrame, checkins: DataFrame, ratings: DataFrame,
                   socialgraph: DataFrame) -> DataFrame:
     """Venues both a user and a listed friend visited, with both ratings and the friend's visits."""
     pairs = profile_pair_stats(users, checkins, ratings)
-    edges = weighted_profile_edges(users, checkins, socialgraph).drop("weight")
+    edges = weighted_profile_edges(users, checkins, socialgraph)
+    return shared_pairs(pairs, edges)
+
+
+def shared_pairs(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Join distinct edges to the friend's and the user's visited pairs on the venue."""
     fs = _friend_side(pairs)
     us = pairs.select("user_id", "venue_id", F.col("rating").alias("user_rating"))
-    j = edges.join(fs, "friend_id").join(us, ["user_id", "venue_id"], "inner")
+    j = edges.select("user_id", "friend_id").join(fs, "friend_id").join(us, ["user_id", "venue_id"], "inner")
     return j.select("user_id", "friend_id", "venue_id", "user_rating",
                     F.col("f_rating").alias("friend_rating"), F.col("f_visits").alias("friend_visits"))
 
@@ -133,15 +147,21 @@ def friend_closeness(users: DataFrame, checkins: DataFrame, ratings: DataFrame,
     ``per='venue'`` counts each shared venue once. A friend with no shared rated
     venue scores 0. Columns: user_id, friend_id, score, rank.
     """
+    pairs = profile_pair_stats(users, checkins, ratings)
+    edges = weighted_profile_edges(users, checkins, socialgraph)
+    return score_closeness(pairs, edges, per)
+
+
+def score_closeness(pairs: DataFrame, edges: DataFrame, per: str = "checkin") -> DataFrame:
+    """The closeness scorer over prepared pairs and edges."""
     if per not in ("checkin", "venue"):
         raise ValueError("per must be 'checkin' or 'venue'")
-    sv = shared_venues(users, checkins, ratings, socialgraph).where(
+    sv = shared_pairs(pairs, edges).where(
         F.col("user_rating").isNotNull() & F.col("friend_rating").isNotNull())
     agree = F.lit(1.0) - F.abs(F.col("user_rating") - F.col("friend_rating"))
     weight = F.col("friend_visits") if per == "checkin" else F.lit(1)
     sums = sv.groupBy("user_id", "friend_id").agg(F.sum(weight * agree).alias("s"))
-    edges = weighted_profile_edges(users, checkins, socialgraph).drop("weight")
-    scored = edges.join(sums, ["user_id", "friend_id"], "left").select(
+    scored = edges.select("user_id", "friend_id").join(sums, ["user_id", "friend_id"], "left").select(
         "user_id", "friend_id", F.coalesce(F.col("s"), F.lit(0.0)).alias("score"))
     ranked = position_within(scored, ["user_id"],
                              [_rounded("score").desc(), F.col("friend_id").asc()], "rank")
@@ -178,11 +198,18 @@ def next_place(users: DataFrame, checkins: DataFrame, ratings: DataFrame,
     uses the pair rating, ``weight='visits'`` the visit count. Visits after
     ``as_of`` are boosted, not dropped. Columns: user_id, venue_id, score, rank.
     """
+    if weight == "rating":
+        pairs = profile_pair_stats(users, checkins, ratings, with_last=True)
+    else:
+        pairs = visits(checkins, with_last=True).join(
+            users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    return score_next_place(pairs, as_of, weight)
+
+
+def score_next_place(pairs: DataFrame, as_of=DEFAULT_AS_OF, weight: str = "rating") -> DataFrame:
+    """The next-place scorer over pairs with ``last_visit`` and ``rating`` or ``visits``."""
     if weight not in ("rating", "visits"):
         raise ValueError("weight must be 'rating' or 'visits'")
-    pairs = profile_pair_stats(users, checkins, ratings, with_last=True) if weight == "rating" \
-        else visits(checkins, with_last=True).join(
-            users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
     w = F.col("rating") if weight == "rating" else F.col("visits").cast("double")
     days = floor_days_between(F.col("last_visit"), _as_of_literal(as_of))
     raw = pairs.where(w.isNotNull() & F.col("last_visit").isNotNull()).select(
