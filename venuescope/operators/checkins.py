@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from venuescope.functions.geo import approx_distance_km, geohash
 from venuescope.functions.times import parse_utc_time
-from venuescope.operators.ordering import position_within
+from venuescope.operators.ordering import day_bucket, position_within
 from venuescope.operators.ratings import pair_ratings
 
 ENRICHED_COLUMNS = [
@@ -49,7 +49,7 @@ def checkins_with_venue(checkins: DataFrame, venues: DataFrame) -> DataFrame:
         "id", "user_id", "venue_id",
         F.col("latitude").alias("c_latitude"),
         F.col("longitude").alias("c_longitude"),
-        *([c for c in ("created_at",) if c in checkins.columns]),
+        *[c for c in checkins.columns if c not in ("id", "user_id", "venue_id", "latitude", "longitude")],
     )
     joined = c.join(v, c["venue_id"] == v["_v_id"], "left").drop("_v_id")
     return joined
@@ -96,11 +96,18 @@ def checkin_sequence(checkins: DataFrame) -> DataFrame:
     Output: id, user_id, created_at, checkin_seq.
     """
     conformed = checkins.select("id", "user_id", parse_utc_time("created_at").alias("created_at"))
+    return sequence_by_time(conformed)
+
+
+def sequence_by_time(df: DataFrame, size_name: str | None = None) -> DataFrame:
+    """Add ``checkin_seq``: position in the user's timeline by time (NULL first), then id.
+
+    Rows are numbered per (user, day) and offset by the user's earlier days, so
+    one busy account is spread over one task per day of activity.
+    """
     return position_within(
-        conformed, ["user_id"],
-        [F.col("created_at").asc_nulls_first(), F.col("id").asc()],
-        "checkin_seq",
-    )
+        df, ["user_id"], [F.col("created_at").asc_nulls_first(), F.col("id").asc()],
+        "checkin_seq", bucket=day_bucket("created_at"), size_name=size_name)
 
 
 def checkin_offset(checkins: DataFrame, venues: DataFrame) -> DataFrame:
@@ -112,31 +119,47 @@ def checkin_offset(checkins: DataFrame, venues: DataFrame) -> DataFrame:
     )
 
 
+ROW_ENRICHED_COLUMNS = [
+    "id", "user_id", "venue_id", "latitude", "longitude", "c_latitude", "c_longitude",
+    "dst", "v_gh4", "created_at",
+]
+
+
+def enrich_rows(checkins: DataFrame, venues: DataFrame) -> DataFrame:
+    """Row-level enrichment: venue position and cell, offset distance and parsed time.
+
+    Needs no per-user state, so it runs unchanged on a stream of check-ins
+    joined to a static venues table.
+    """
+    base = checkins_with_venue(conform_checkins_keep_position(checkins), venues)
+    return base.select(
+        "id", "user_id", "venue_id", "latitude", "longitude", "c_latitude", "c_longitude",
+        approx_distance_km("latitude", "longitude", "c_latitude", "c_longitude").alias("dst"),
+        geohash("latitude", "longitude", 4).alias("v_gh4"),
+        "created_at",
+    )
+
+
 def enriched_checkins(checkins: DataFrame, venues: DataFrame) -> DataFrame:
     """The enriched check-in table (``checkins_agg``).
 
     Venue position and cell, offset distance, parsed time, the user's total
     count, the position in the user's timeline and the (user, venue) count.
-    The timeline position is computed by range partitioning, so the automated
+    The timeline position is numbered per (user, day), so the automated
     account's check-ins spread over many tasks; the pair count is a partial
     aggregate joined back on the pair.
     """
-    base = checkins_with_venue(conform_checkins_keep_position(checkins), venues)
+    timeline = sequence_by_time(conform_checkins_keep_position(checkins), size_name="total_chk")
+    base = checkins_with_venue(timeline, venues)
     base = base.select(
         "id", "user_id", "venue_id", "latitude", "longitude", "c_latitude", "c_longitude",
         approx_distance_km("latitude", "longitude", "c_latitude", "c_longitude").alias("dst"),
         geohash("latitude", "longitude", 4).alias("v_gh4"),
-        "created_at",
+        "created_at", "total_chk", "checkin_seq",
     )
     pair_totals = checkins.groupBy("user_id", "venue_id").agg(
         F.count(F.lit(1)).alias("total_venue_chk"))
-    with_pair = _join_null_safe(base, pair_totals, ["user_id", "venue_id"])
-    seq = position_within(
-        with_pair, ["user_id"],
-        [F.col("created_at").asc_nulls_first(), F.col("id").asc()],
-        "checkin_seq", size_name="total_chk",
-    )
-    return seq.select(*ENRICHED_COLUMNS)
+    return _join_null_safe(base, pair_totals, ["user_id", "venue_id"]).select(*ENRICHED_COLUMNS)
 
 
 def conform_checkins_keep_position(checkins: DataFrame) -> DataFrame:

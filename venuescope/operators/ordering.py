@@ -3,21 +3,21 @@
 A window ``row_number().over(partitionBy(g).orderBy(...))`` routes every row of a
 group through a single task. One automated account holds about a tenth of all
 check-ins, so that task would hold a tenth of the table. ``position_within``
-computes the same numbers from a range-partitioned sort instead:
-
-1. Range-partition on (group, order keys) and sort each partition. A large group
-   spreads over consecutive partitions because the order keys split it.
-2. ``monotonically_increasing_id`` right after the sort gives every row its
-   partition index (upper bits) and its index in sorted order (lower bits).
-3. A small table with one row per (partition, group), the first index and the
-   row count, yields by a running sum the number of the group's rows in earlier
-   partitions. It has at most (groups + partitions) rows, and its window per
-   group holds at most one row per partition.
-4. Joining that table back on (partition, group) gives
-   ``position = rows before + index - first index + 1``.
-
-Ties in the order keys are broken arbitrarily, so callers pass keys that are
-unique up to identical rows.
+numbers rows in two levels instead:
+
+1. The caller names a coarse *bucket* that never decreases along the order,
+   such as the day of a check-in or a score rounded down. Rows are numbered
+   within (group, bucket) by an ordinary window, so a busy user's rows are
+   spread over as many tasks as the user has buckets.
+2. A grouped count per (group, bucket) - a partial aggregate over the same
+   input - gives, by a running sum over each group's buckets, the number of the
+   group's rows in earlier buckets. That table has one row per (group, bucket),
+   and its window per group holds one row per bucket.
+3. Joining the offsets back on (group, bucket) reuses the partitioning of the
+   numbered rows: ``position = rows in earlier buckets + position in bucket``.
+
+Only one shuffle moves the full rows. Ties in the order keys are broken
+arbitrarily, so callers pass keys that are unique up to identical rows.
 """
 
 from __future__ import annotations
@@ -27,15 +27,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "__pos_part"
-_IDX = "__pos_idx"
-_FIRST = "__pos_first"
+_BUCKET = "__pos_bucket"
+_LOCAL = "__pos_local"
 _COUNT = "__pos_count"
 _BEFORE = "__pos_before"
 _TOTAL = "__pos_total"
 
 
-def _key_alias(i: int) -> str:
+def _key(i: int) -> str:
     return f"__pos_key{i}"
 
 
@@ -44,76 +43,76 @@ def position_within(
     group_cols: Sequence[str],
     order_by: Sequence[Column],
     name: str,
+    bucket: Column,
     size_name: str | None = None,
-    num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its group in ``order_by`` order.
 
-    NULL group values form one group. ``size_name``, if given, receives the number
-    of rows of the group. ``num_partitions`` defaults to the session's shuffle
-    partition count; a fixed count keeps adaptive execution from coalescing the
-    range partitions differently for the two reads of the sorted data.
+    ``bucket`` must be non-decreasing along ``order_by`` within a group (NULL
+    buckets sort first). NULL group values form one group. ``size_name``, if
+    given, receives the number of rows of the group.
     """
-    spark = df.sparkSession
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols = list(group_cols)
-    keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order_by)
     columns = df.columns
-
-    indexed = (
-        df.repartitionByRange(num_partitions, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_IDX, F.monotonically_increasing_id())
-        .withColumn(_PART, F.shiftright(F.col(_IDX), 33))
-    )
-
-    per_part = indexed.groupBy(_PART, *group_cols).agg(
-        F.min(_IDX).alias(_FIRST), F.count(F.lit(1)).alias(_COUNT)
-    )
-    running = Window.partitionBy(*group_cols).orderBy(_PART)
-    offsets = per_part.withColumn(
-        _BEFORE,
-        F.coalesce(
-            F.sum(_COUNT).over(running.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0).cast("long"),
-        ),
-    )
+    keyed = df.withColumn(_BUCKET, bucket)
+    parts = group_cols + [_BUCKET]
+
+    numbered = keyed.withColumn(
+        _LOCAL, F.row_number().over(Window.partitionBy(*parts).orderBy(*order_by)))
+
+    counts = keyed.groupBy(*parts).agg(F.count(F.lit(1)).alias(_COUNT))
+    per_group = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
+    earlier = per_group.orderBy(F.col(_BUCKET).asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.withColumn(
+        _BEFORE, F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0).cast("long")))
+    extra = []
     if size_name is not None:
-        offsets = offsets.withColumn(_TOTAL, F.sum(_COUNT).over(Window.partitionBy(*group_cols)))
-
-    # Fresh names on the small side keep the self-join unambiguous.
-    offsets = offsets.select(
-        F.col(_PART).alias("__pos_part_r"),
-        *[F.col(c).alias(_key_alias(i)) for i, c in enumerate(group_cols)],
-        _FIRST, _BEFORE, *([_TOTAL] if size_name is not None else []),
-    )
-    cond = F.col(_PART) == F.col("__pos_part_r")
-    for i, c in enumerate(group_cols):
-        cond = cond & F.col(c).eqNullSafe(F.col(_key_alias(i)))
-    joined = indexed.join(offsets, cond, "inner")
-    position = (F.col(_BEFORE) + F.col(_IDX) - F.col(_FIRST) + F.lit(1)).cast("int")
-    out = [F.col(c) for c in columns] + [position.alias(name)]
+        offsets = offsets.withColumn(_TOTAL, F.sum(_COUNT).over(per_group))
+        extra = [_TOTAL]
+    offsets = offsets.select(*[F.col(c).alias(_key(i)) for i, c in enumerate(parts)], _BEFORE, *extra)
+
+    cond = None
+    for i, c in enumerate(parts):
+        term = F.col(c).eqNullSafe(F.col(_key(i)))
+        cond = term if cond is None else cond & term
+    joined = numbered.join(offsets, cond, "inner")
+    out = [F.col(c) for c in columns] + [(F.col(_BEFORE) + F.col(_LOCAL)).cast("int").alias(name)]
     if size_name is not None:
         out.append(F.col(_TOTAL).alias(size_name))
     return joined.select(*out)
 
 
+def day_bucket(ts) -> Column:
+    """Bucket for an ascending time order with NULLs first: days since the epoch."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.floor(F.unix_micros(c) / F.lit(86_400_000_000.0)).cast("long")
+
+
+def descending_bucket(value, step: float) -> Column:
+    """Bucket for a descending order with NULLs last: ``-floor(value / step)``."""
+    c = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(-F.floor(c / F.lit(step)), F.lit((1 << 62)).cast("long"))
+
+
 def rank_within(
     df: DataFrame,
     group_cols: Sequence[str],
     order_by: Sequence[Column],
     name: str = "rank",
     limit: int | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Rank rows within groups; with ``limit`` keep only ranks up to it.
 
     With a limit the plan is ``row_number() <= k``, which Spark executes as a
     per-partition group limit before the shuffle, so no task sees more than k
     rows of a group from each input partition. Without a limit every row is
-    numbered by ``position_within``.
+    numbered by ``position_within`` with the given ``bucket``.
     """
     if limit is not None:
         w = Window.partitionBy(*group_cols).orderBy(*order_by)
         return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= F.lit(limit))
-    return position_within(df, group_cols, order_by, name)
+    if bucket is None:
+        raise ValueError("a bucket is needed to rank without a limit")
+    return position_within(df, group_cols, order_by, name, bucket)

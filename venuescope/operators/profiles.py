@@ -71,6 +71,15 @@ def checkins_rollup(checkins: DataFrame, venues: DataFrame, ratings: DataFrame,
     )
 
 
+def rollup_from_rated(rated: DataFrame) -> DataFrame:
+    """The flat statistics of ``checkins_rollup`` from already rated, enriched check-ins."""
+    return rated.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("total_chk"),
+        F.count_distinct("venue_id").alias("distinct_chk"),
+        *_percentiles(True),
+    )
+
+
 def _percentiles(exact: bool) -> list:
     if exact:
         def pct(col, p):
@@ -134,10 +143,10 @@ def checkin_history(checkins: DataFrame, venues: DataFrame, ratings: DataFrame,
     ``checkin_seq``). Every user id seen in check-ins appears, NULL included.
     """
     rc = rated_checkins(checkins, venues, ratings)
-    return _paged_history(rc, page_size)
+    return paged_history(rc, page_size)
 
 
-def _paged_history(rc: DataFrame, page_size: int) -> DataFrame:
+def paged_history(rc: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     paged = rc.withColumn("page", F.floor((F.col("checkin_seq") - 1) / F.lit(page_size)).cast("int"))
     grouped = paged.groupBy("user_id", "page").agg(F.collect_list(_history_element()).alias("chks"))
     ordered = F.array_sort(
@@ -163,15 +172,20 @@ def user_profiles(users: DataFrame, venues: DataFrame, checkins: DataFrame, rati
     friend id list (NULL when the user lists nobody) is carried by page 0 only,
     so it is never copied; ``chks`` holds that page of the rated history.
     """
-    base = profile_users(users, checkins).select("id", "u_latitude", "u_longitude")
-    base = base.withColumn("u_gh4", geohash("u_latitude", "u_longitude", 4))
     rollup = checkins_rollup(checkins, venues, ratings)
+    hist = checkin_history(checkins, venues, ratings, page_size)
+    return assemble_profiles(profile_users(users, checkins), rollup, friend_sets(socialgraph), hist, page_size)
+
+
+def assemble_profiles(active: DataFrame, rollup: DataFrame, friends: DataFrame, history: DataFrame,
+                      page_size: int = PAGE_SIZE) -> DataFrame:
+    """Join profile users, their statistics, friend sets and history pages into profile rows."""
+    base = active.select("id", "u_latitude", "u_longitude")
+    base = base.withColumn("u_gh4", geohash("u_latitude", "u_longitude", 4))
     prof = base.join(rollup, base["id"] == rollup["user_id"], "inner").drop("user_id")
-    fs = friend_sets(socialgraph)
-    prof = prof.join(fs, prof["id"] == fs["first_user_id"], "left").drop("first_user_id")
+    prof = prof.join(friends, prof["id"] == friends["first_user_id"], "left").drop("first_user_id")
     prof = prof.withColumn("pages", F.ceil(F.col("total_chk") / F.lit(page_size)).cast("int"))
-    hist = checkin_history(checkins, venues, ratings, page_size)
-    j = prof.join(hist, prof["id"] == hist["user_id"], "inner").drop("user_id")
+    j = prof.join(history, prof["id"] == history["user_id"], "inner").drop("user_id")
     j = j.withColumn("friends", F.when(F.col("page") == 0, F.col("friends")))
     return j.select(*PROFILE_COLUMNS)
 
@@ -184,13 +198,19 @@ def friend_bundles(users: DataFrame, venues: DataFrame, checkins: DataFrame, rat
     friend_id, page, chks. Only friends with a profile appear; self-loops bundle
     the user's own history.
     """
-    pids = profile_users(users, checkins).select(F.col("id").alias("second_user_id"))
+    pids = profile_users(users, checkins).select("id")
+    hist = checkin_history(checkins, venues, ratings, page_size)
+    return bundle_friend_histories(pids, socialgraph, hist)
+
+
+def bundle_friend_histories(profile_ids: DataFrame, socialgraph: DataFrame, history: DataFrame) -> DataFrame:
+    """Edges to profile friends, numbered per repeated edge, joined to the friends' history pages."""
+    pids = profile_ids.select(F.col("id").alias("second_user_id"))
     e = socialgraph.join(pids, "second_user_id", "left_semi")
     e = e.groupBy("first_user_id", "second_user_id").agg(F.count(F.lit(1)).alias("copies"))
     e = e.select(F.col("first_user_id").alias("user_id"), F.col("second_user_id").alias("friend_id"),
                  F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("edge"))
-    hist = checkin_history(checkins, venues, ratings, page_size)
-    hist = hist.select(F.col("user_id").alias("friend_id"), "page", "chks")
+    hist = history.select(F.col("user_id").alias("friend_id"), "page", "chks")
     return e.join(hist, "friend_id").select("user_id", "edge", "friend_id", "page", "chks")
 
 
@@ -205,17 +225,23 @@ def linked_profiles(users: DataFrame, venues: DataFrame, checkins: DataFrame, ra
     profile friends has no bundle rows.
     """
     prof = user_profiles(users, venues, checkins, ratings, socialgraph, page_size)
-    element = F.struct(F.col("friend_id").alias("user_id"), "edge", "page", "chks")
     bundles = friend_bundles(users, venues, checkins, ratings, socialgraph, page_size)
-    bundles = bundles.join(prof.where(F.col("page") == 0).select(F.col("id").alias("user_id")),
-                           "user_id", "left_semi")
-    null_of = {f.name: f.dataType for f in prof.schema.fields}
+    return link_profiles(prof, bundles)
+
+
+def link_profiles(profiles: DataFrame, bundles: DataFrame) -> DataFrame:
+    """Append one row per friend bundle of a profile user to the profile rows."""
+    element = F.struct(F.col("friend_id").alias("user_id"), "edge", "page", "chks")
+    listers = profiles.where(F.col("page") == 0).select(F.col("id").alias("user_id"))
+    bundles = bundles.join(listers, "user_id", "left_semi")
+    null_of = {f.name: f.dataType for f in profiles.schema.fields}
     bundle_rows = bundles.select(
         *[F.col("user_id").alias("id") if c == "id" else F.lit(None).cast(null_of[c]).alias(c)
           for c in PROFILE_COLUMNS],
         F.array(element).alias("friends_profile"),
     )
-    own_rows = prof.withColumn("friends_profile", F.lit(None).cast(bundle_rows.schema["friends_profile"].dataType))
+    own_rows = profiles.select(*PROFILE_COLUMNS).withColumn(
+        "friends_profile", F.lit(None).cast(bundle_rows.schema["friends_profile"].dataType))
     return own_rows.unionByName(bundle_rows)
 
 

@@ -36,7 +36,9 @@ _ACTIVITY_ORDER = [F.col("total_chk").desc(), F.col("user_id").asc()]
 
 def profiles_by_activity(users: DataFrame, checkins: DataFrame) -> DataFrame:
     """All profile users numbered by check-in count descending, then id: user_id, total_chk, position."""
-    return position_within(activity(users, checkins), [], _ACTIVITY_ORDER, "position")
+    # Buckets of equal activity, split further by ranges of 65,536 ids.
+    bucket = F.struct(-F.col("total_chk"), F.floor(F.col("user_id") / F.lit(65536)))
+    return position_within(activity(users, checkins), [], _ACTIVITY_ORDER, "position", bucket=bucket)
 
 
 def _numbered_top(df: DataFrame, order, n: int, skip: int = 0, name: str = "position") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuescope.functions.times import floor_days_between
-from venuescope.operators.ordering import position_within, rank_within
+from venuescope.operators.ordering import descending_bucket, position_within, rank_within
 from venuescope.operators.ratings import pair_ratings, profile_users, visits
 
 SCORE_DECIMALS = 9
@@ -118,7 +118,7 @@ def _rank_friend_scores(scored: DataFrame, top: int | None) -> DataFrame:
              .otherwise((own + f) / F.lit(2.0)))
     s = scored.select("user_id", "venue_id", score.alias("score"))
     ranked = rank_within(s, ["user_id"], [_rounded("score").desc(), F.col("venue_id").asc()],
-                         "rank", limit=top)
+                         "rank", limit=top, bucket=descending_bucket(_rounded("score"), 0.01))
     return ranked.select("user_id", "venue_id", "score", "rank")
 
 
@@ -164,7 +164,8 @@ def score_closeness(pairs: DataFrame, edges: DataFrame, per: str = "checkin") ->
     scored = edges.select("user_id", "friend_id").join(sums, ["user_id", "friend_id"], "left").select(
         "user_id", "friend_id", F.coalesce(F.col("s"), F.lit(0.0)).alias("score"))
     ranked = position_within(scored, ["user_id"],
-                             [_rounded("score").desc(), F.col("friend_id").asc()], "rank")
+                             [_rounded("score").desc(), F.col("friend_id").asc()], "rank",
+                             bucket=descending_bucket(_rounded("score"), 0.1))
     return ranked.select("user_id", "friend_id", "score", "rank")
 
 
@@ -217,5 +218,30 @@ def score_next_place(pairs: DataFrame, as_of=DEFAULT_AS_OF, weight: str = "ratin
     scored = share_of_user_max(raw, "raw", "score")
     ranked = position_within(
         scored, ["user_id"],
-        [_rounded("score").desc_nulls_last(), F.col("venue_id").asc()], "rank")
+        [_rounded("score").desc_nulls_last(), F.col("venue_id").asc()], "rank",
+        bucket=descending_bucket(_rounded("score"), 0.001))
     return ranked.select("user_id", "venue_id", "score", "rank")
+
+
+def friend_recommendations_from_profiles(linked: DataFrame) -> DataFrame:
+    """The friend-venue scorer reading only stored linked profiles.
+
+    Own venues and ratings come from the profile's own history pages; each
+    friend bundle (one per socialgraph row) contributes its friend's rating once
+    per distinct rated venue in that friend's history.
+    """
+    own_rows = linked.where(F.col("chks").isNotNull()).select(
+        F.col("id").alias("user_id"), F.explode("chks").alias("c"))
+    own = (own_rows.where(F.col("c.venue_id").isNotNull())
+           .groupBy("user_id", F.col("c.venue_id").alias("venue_id"))
+           .agg(F.max("c.rating").alias("own")))
+    el = linked.where(F.col("friends_profile").isNotNull()).select(
+        F.col("id").alias("user_id"), F.explode("friends_profile").alias("el"))
+    fc = el.select("user_id", F.col("el.user_id").alias("friend_id"), F.col("el.edge").alias("edge"),
+                   F.explode("el.chks").alias("c"))
+    per_element = (fc.where(F.col("c.venue_id").isNotNull() & F.col("c.rating").isNotNull())
+                   .groupBy("user_id", "friend_id", "edge", F.col("c.venue_id").alias("venue_id"))
+                   .agg(F.max("c.rating").alias("r")))
+    contrib = per_element.groupBy("user_id", "venue_id").agg(F.avg("r").alias("f"))
+    scored = contrib.join(own, ["user_id", "venue_id"], "left")
+    return _rank_friend_scores(scored, None)

@@ -7,6 +7,7 @@ store results write below ``venuescope.storage.data_root``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from venuescope.operators import checkins as chk
@@ -268,3 +269,246 @@ def nearby_by_mean_rating(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     inter = rat.interactions(s.checkins, s.venues, s.ratings)
     return nearby.nearby_by_mean_rating(s.users, s.checkins, nearby.venue_cells(s.venues), inter)
+
+
+# Storage, SQL and jobs.
+
+def _root(spark: SparkSession, source_dir: str) -> str:
+    from venuescope.storage import data_root
+
+    return data_root(spark, source_dir)
+
+
+def source_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    from venuescope.sources.snapshots import counts_frame, land_snapshots
+
+    rows = land_snapshots(_src(spark, source_dir), _root(spark, source_dir))
+    return counts_frame(spark, rows, "table_name")
+
+
+def venue_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tag venues with their cell and store them as the ``venues_tagged`` dataset."""
+    from venuescope.sources.snapshots import dataset_path, read_dataset, write_dataset
+
+    path = dataset_path(_root(spark, source_dir), "venues_tagged")
+    write_dataset(nearby.venue_cells(_src(spark, source_dir).venues), path)
+    return read_dataset(spark, path)
+
+
+def interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the rating matrix and store it as the ``interactions`` dataset read by training."""
+    from venuescope.sources.snapshots import dataset_path, read_dataset, write_dataset
+
+    s = _src(spark, source_dir)
+    path = dataset_path(_root(spark, source_dir), "interactions")
+    write_dataset(rat.interactions(s.checkins, s.venues, s.ratings), path)
+    return read_dataset(spark, path)
+
+
+def geo_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Register the geo SQL functions and use them in a SQL query over check-ins."""
+    from venuescope.functions.geo import register_sql_functions
+    from venuescope.sources.views import publish
+
+    register_sql_functions(spark)
+    s = _src(spark, source_dir)
+    publish({"checkins": s.checkins, "venues": s.venues})
+    return spark.sql(GEO_SQL_QUERY)
+
+
+GEO_SQL_QUERY = """
+SELECT c.id,
+       encode_geohash(c.latitude, c.longitude) AS c_gh4,
+       approx_dist(v.latitude, v.longitude, c.latitude, c.longitude) AS dst
+FROM checkins c
+LEFT JOIN venues v ON c.venue_id = v.id
+"""
+
+
+def sql_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish sources and derived tables under their names; count each through SQL."""
+    from venuescope.sources.views import publish, view_counts
+
+    s = _src(spark, source_dir)
+    frames = dict(s.as_dict())
+    frames["checkins_agg"] = chk.enriched_checkins(s.checkins, s.venues)
+    frames["social_graph_rollup"] = prof.friend_sets(s.socialgraph)
+    frames["checkins_rollup"] = prof.checkins_rollup(s.checkins, s.venues, s.ratings)
+    frames["profiles"] = prof.user_profiles(s.users, s.venues, s.checkins, s.ratings, s.socialgraph)
+    publish(frames)
+    return view_counts(spark, list(frames))
+
+
+def dataset_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write profiles, profiles_complete and interactions, read them back and compare."""
+    from venuescope.sources.snapshots import dataset_path, read_dataset, write_dataset
+
+    s = _src(spark, source_dir)
+    root = _root(spark, source_dir) + "/roundtrip"
+    frames = {
+        "profiles": prof.user_profiles(s.users, s.venues, s.checkins, s.ratings, s.socialgraph),
+        "profiles_complete": prof.linked_profiles(s.users, s.venues, s.checkins, s.ratings, s.socialgraph),
+        "interactions": rat.interactions(s.checkins, s.venues, s.ratings),
+    }
+    rows = []
+    for name, df in frames.items():
+        path = dataset_path(root, name)
+        # Kept for the length of the comparison only, so it is computed once.
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_dataset(df, path)
+            back = read_dataset(spark, path)
+            written = df.count()
+            read = back.count()
+            same = written == read and df.exceptAll(back).isEmpty() and back.exceptAll(df).isEmpty()
+        finally:
+            df.unpersist()
+        rows.append((name, written, read, bool(same)))
+    return spark.createDataFrame(rows, "dataset string, rows_written bigint, rows_read bigint, same boolean")
+
+
+def etl_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from venuescope.plans.etl import run_etl
+
+    return run_etl(_src(spark, source_dir), _root(spark, source_dir))
+
+
+def _train(spark: SparkSession, source_dir: str):
+    """Store interactions, run the training job on them; return (model path, metrics)."""
+    from venuescope.plans.training import run_training
+    from venuescope.sources.snapshots import dataset_path, write_dataset
+
+    s = _src(spark, source_dir)
+    root = _root(spark, source_dir)
+    path = dataset_path(root, "interactions")
+    write_dataset(rat.interactions(s.checkins, s.venues, s.ratings), path)
+    model_path = root + "/model/als"
+    return model_path, run_training(spark, path, model_path, overwrite=True)
+
+
+def training_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _train(spark, source_dir)[1]
+
+
+def serving_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from venuescope.plans.etl import run_etl
+    from venuescope.plans.serving import run_serving
+    from venuescope.plans.training import run_training
+    from venuescope.sources.snapshots import dataset_path
+
+    root = _root(spark, source_dir)
+    run_etl(_src(spark, source_dir), root)
+    model_path = root + "/model/als"
+    run_training(spark, dataset_path(root, "interactions"), model_path, overwrite=True)
+    return run_serving(spark, root, model_path, root + "/serving")
+
+
+# The factorisation model.
+
+def _split(s) -> DataFrame:
+    from venuescope.recommender import als
+
+    return als.train_test_split(rat.rated_interactions(s.checkins, s.venues, s.ratings))
+
+
+def _train_rows(split: DataFrame) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    return split.where(F.col("split") == "train").select("user_id", "venue_id", "rating")
+
+
+def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _split(_src(spark, source_dir))
+
+
+def rating_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
+    from venuescope.recommender import als
+
+    return als.venue_mean_rmse(_split(_src(spark, source_dir)))
+
+
+def als_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    from venuescope.recommender import als
+
+    return als.factors(als.fit(_train_rows(_split(_src(spark, source_dir)))))
+
+
+def als_predict(spark: SparkSession, source_dir: str) -> DataFrame:
+    from venuescope.recommender import als
+
+    split = _split(_src(spark, source_dir))
+    model = als.fit(_train_rows(split))
+    return als.predict(model, als.seen_test_rows(split))
+
+
+def als_top_n(spark: SparkSession, source_dir: str) -> DataFrame:
+    from venuescope.recommender import als
+
+    return als.top_n(als.fit(_train_rows(_split(_src(spark, source_dir)))))
+
+
+def als_grid_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    from venuescope.recommender import als
+
+    return als.grid_search(_train_rows(_split(_src(spark, source_dir))))
+
+
+def model_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Save the fitted model, reload it and score the seen test rows with both copies."""
+    from pyspark.sql import functions as F
+
+    from venuescope.recommender import als
+
+    split = _split(_src(spark, source_dir))
+    model = als.fit(_train_rows(split))
+    path = _root(spark, source_dir) + "/model/roundtrip"
+    als.save_model(model, path, overwrite=True)
+    try:
+        als.save_model(model, path, overwrite=False)
+    except Exception:
+        pass
+    else:
+        raise RuntimeError("saving over a stored model without overwrite must fail")
+    reloaded = als.load_model(path)
+    rows = als.seen_test_rows(split).select("user_id", "venue_id")
+    a = als.predict(model, rows)
+    b = als.predict(reloaded, rows).withColumnRenamed("prediction", "reloaded_prediction")
+    return a.join(b, ["user_id", "venue_id"]).select(
+        "user_id", "venue_id", "prediction", F.col("reloaded_prediction"))
+
+
+def nearby_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    from venuescope.recommender import als
+
+    s = _src(spark, source_dir)
+    model_path, _ = _train(spark, source_dir)
+    return nearby.nearby_recommendations(als.load_model(model_path), s.users, s.checkins,
+                                         nearby.venue_cells(s.venues))
+
+
+def top_active_nearby(spark: SparkSession, source_dir: str) -> DataFrame:
+    from venuescope.recommender import als
+
+    s = _src(spark, source_dir)
+    model_path, _ = _train(spark, source_dir)
+    return nearby.nearby_recommendations(als.load_model(model_path), s.users, s.checkins,
+                                         nearby.venue_cells(s.venues), cohort=_active_cohort(s))
+
+
+# Scoring from stored nested profiles.
+
+def _stored_linked_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from venuescope.sources.snapshots import dataset_path, read_dataset, write_dataset
+
+    s = _src(spark, source_dir)
+    path = dataset_path(_root(spark, source_dir), "profiles_complete")
+    write_dataset(prof.linked_profiles(s.users, s.venues, s.checkins, s.ratings, s.socialgraph), path)
+    return read_dataset(spark, path)
+
+
+def flatten_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prof.flatten_history(_stored_linked_profiles(spark, source_dir))
+
+
+def friend_recommendations_from_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return scoring.friend_recommendations_from_profiles(_stored_linked_profiles(spark, source_dir))
