@@ -46,15 +46,18 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _is_point(lat: Column, lon: Column) -> Column:
-    return lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
+def _no_nan(c: Column) -> Column:
+    """NaN becomes NULL, so that every later step propagates it as a missing value."""
+    return F.nanvl(c, F.lit(None).cast("double"))
 
 
 def _quantise(value: Column, offset: float, span: float) -> Column:
     """floor((value + offset) / span * 2^30), clamped to [0, 2^30 - 1], as a long."""
     scaled = (value + F.lit(offset)) / F.lit(span) * F.lit(float(1 << AXIS_BITS))
     clamped = F.least(F.greatest(scaled, F.lit(0.0)), F.lit(float(_AXIS_MAX)))
-    return F.floor(clamped).cast("long")
+    # least() and greatest() skip NULLs; adding (scaled - scaled) brings a missing
+    # value back (NULL stays NULL, an infinite value becomes NaN and then NULL).
+    return F.floor(_no_nan(clamped + (scaled - scaled))).cast("long")
 
 
 def _spread(v: Column) -> Column:
@@ -62,17 +65,17 @@ def _spread(v: Column) -> Column:
     out = None
     for k in range(4):
         byte = F.shiftright(v, 8 * k).bitwiseAND(F.lit(255))
-        part = F.shiftleft(F.element_at(table, (byte + 1).cast("int")), 16 * k)
+        # get() is zero-based and gives NULL for a NULL index (element_at does not).
+        part = F.shiftleft(F.get(table, byte.cast("int")), 16 * k)
         out = part if out is None else out.bitwiseOR(part)
     return out
 
 
 def morton_code(lat, lon) -> Column:
     """60-bit interleaved code of a point, longitude bit first; NULL for no point."""
-    lat, lon = _as_col(lat), _as_col(lon)
-    code = F.shiftleft(_spread(_quantise(lon, 180.0, 360.0)), 1).bitwiseOR(
+    lat, lon = _no_nan(_as_col(lat)), _no_nan(_as_col(lon))
+    return F.shiftleft(_spread(_quantise(lon, 180.0, 360.0)), 1).bitwiseOR(
         _spread(_quantise(lat, 90.0, 180.0)))
-    return F.when(_is_point(lat, lon), code)
 
 
 def geohash(lat, lon, precision: int = 4) -> Column:
@@ -84,58 +87,63 @@ def geohash(lat, lon, precision: int = 4) -> Column:
     return F.translate(F.lower(digits), _CONV_DIGITS, GEOHASH_ALPHABET)
 
 
-def common_prefix_length(code_a: Column, code_b: Column, cap: int = MAX_PREFIX) -> Column:
-    """Characters shared at the start of two 12-character geohashes given as codes, capped.
+def common_prefix_chars(code_a: Column, code_b: Column) -> Column:
+    """Characters (0 to 12) shared at the start of two 12-character geohashes given as codes.
 
     The codes agree on their leading 60 - bitlength(a XOR b) bits; every five
-    equal bits are one equal character.
+    equal bits are one equal character. bin(0) is "0", so equal codes give 11,
+    which the distance table treats like any prefix of 10 or more.
     """
     diff_bits = F.length(F.bin(code_a.bitwiseXOR(code_b)))
-    chars = F.floor((F.lit(CODE_BITS) - diff_bits) / F.lit(5)).cast("int")
-    # A CASE rather than least(), which would turn a NULL into the cap.
-    return F.when(chars > F.lit(cap), F.lit(cap)).otherwise(chars)
+    return F.floor((F.lit(CODE_BITS) - diff_bits) / F.lit(5)).cast("int")
+
+
+# Distance for every possible prefix length 0..12; prefixes past the cap keep its value.
+_KM_BY_CHARS = PREFIX_DISTANCE_KM + (PREFIX_DISTANCE_KM[MAX_PREFIX],) * (12 - MAX_PREFIX)
 
 
 def approx_distance_km(a_lat, a_lon, b_lat, b_lon) -> Column:
-    """Approximate km between two points from the common prefix of their 12-character geohashes."""
-    p = common_prefix_length(morton_code(a_lat, a_lon), morton_code(b_lat, b_lon))
-    table = F.array(*[F.lit(km) for km in PREFIX_DISTANCE_KM])
-    # element_at with a NULL index does not reliably give NULL, so guard it.
-    return F.when(p.isNotNull(), F.element_at(table, p + 1))
+    """Approximate km between two points from the common prefix of their 12-character geohashes.
+
+    The expression has no conditional branch, so Spark computes each point's
+    code once and the whole expression stays small enough to be compiled.
+    """
+    p = common_prefix_chars(morton_code(a_lat, a_lon), morton_code(b_lat, b_lon))
+    table = F.array(*[F.lit(km) for km in _KM_BY_CHARS])
+    return F.get(table, p)
 
 
 def _sql_spread(v: str) -> str:
     table = "array(" + ", ".join(f"{t}L" for t in SPREAD_TABLE) + ")"
-    parts = [f"shiftleft(element_at({table}, CAST(((shiftright({v}, {8 * k})) & 255) + 1 AS INT)), {16 * k})"
+    parts = [f"shiftleft(get({table}, CAST(shiftright({v}, {8 * k}) & 255 AS INT)), {16 * k})"
              for k in range(4)]
     return " | ".join(parts)
 
 
 def _sql_quantise(v: str, offset: float, span: float) -> str:
-    return (f"CAST(floor(least(greatest(({v} + {offset}D) / {span}D * {float(1 << AXIS_BITS)}D, 0.0D), "
-            f"{float(_AXIS_MAX)}D)) AS BIGINT)")
+    scaled = f"((nanvl({v}, CAST(NULL AS DOUBLE)) + {offset}D) / {span}D * {float(1 << AXIS_BITS)}D)"
+    clamped = f"least(greatest({scaled}, 0.0D), {float(_AXIS_MAX)}D)"
+    return f"CAST(floor(nanvl({clamped} + ({scaled} - {scaled}), CAST(NULL AS DOUBLE))) AS BIGINT)"
 
 
 def register_sql_functions(spark: SparkSession) -> None:
     """Register ``encode_geohash(lat, lon)`` and ``approx_dist(a_lat, a_lon, b_lat, b_lon)`` for SQL.
 
     They are SQL functions, so the analyser inlines their bodies into each plan;
-    a helper ``geo_morton_code(lat, lon)`` holds the shared quantise-and-interleave step.
+    a helper ``geo_morton_code(lat, lon)`` holds the shared quantise-and-interleave
+    step. The bodies mirror the column functions of this module.
     """
     x = _sql_quantise("lon", 180.0, 360.0)
     y = _sql_quantise("lat", 90.0, 180.0)
-    morton = (f"CASE WHEN lat IS NULL OR lon IS NULL OR isnan(lat) OR isnan(lon) THEN NULL "
-              f"ELSE shiftleft({_sql_spread(x)}, 1) | ({_sql_spread(y)}) END")
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION geo_morton_code(lat DOUBLE, lon DOUBLE) "
-              f"RETURNS BIGINT RETURN {morton}")
+              f"RETURNS BIGINT RETURN shiftleft({_sql_spread(x)}, 1) | ({_sql_spread(y)})")
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION encode_geohash(lat DOUBLE, lon DOUBLE) RETURNS STRING "
         f"RETURN translate(lower(lpad(conv(CAST(shiftright(geo_morton_code(lat, lon), {CODE_BITS - 20}) "
         f"AS STRING), 10, 32), 4, '0')), '{_CONV_DIGITS}', '{GEOHASH_ALPHABET}')")
-    table = "array(" + ", ".join(f"{km}D" for km in PREFIX_DISTANCE_KM) + ")"
+    table = "array(" + ", ".join(f"{km}D" for km in _KM_BY_CHARS) + ")"
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION approx_dist(a_lat DOUBLE, a_lon DOUBLE, "
         "b_lat DOUBLE, b_lon DOUBLE) RETURNS DOUBLE "
-        f"RETURN CASE WHEN geo_morton_code(a_lat, a_lon) IS NULL OR geo_morton_code(b_lat, b_lon) IS NULL "
-        f"THEN NULL ELSE element_at({table}, CAST(least(floor(({CODE_BITS} - length(bin("
-        f"geo_morton_code(a_lat, a_lon) ^ geo_morton_code(b_lat, b_lon)))) / 5), {MAX_PREFIX}) AS INT) + 1) END")
+        f"RETURN get({table}, CAST(floor(({CODE_BITS} - length(bin("
+        f"geo_morton_code(a_lat, a_lon) ^ geo_morton_code(b_lat, b_lon)))) / 5) AS INT))")
