@@ -14,29 +14,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shapes: date, or date + time with an optional fraction of 1 to 6 digits.
-# Year 0000, hours above 23 and minutes or seconds above 59 are rejected here;
-# impossible calendar days (30 February) are rejected by try_make_timestamp.
+# Hours above 23 and minutes or seconds above 59 are rejected by the pattern,
+# year 0000 by a comparison, and impossible calendar days (30 February) by
+# try_make_timestamp.
 TIME_PATTERN = (
-    r"^(?!0000)([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?: ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9](?:\.[0-9]{1,6})?))?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?)?$"
 )
 
 
 def parse_utc_time(text) -> Column:
-    """Parse check-in time text to a UTC ``timestamp``; malformed text gives NULL."""
+    """Parse check-in time text to a UTC ``timestamp``; malformed text gives NULL.
+
+    One pattern match validates the shape; the parts are then read from their
+    fixed positions, which costs far less than extracting regex groups.
+    """
     s = F.trim(F.col(text) if isinstance(text, str) else text)
-    ok = s.rlike(TIME_PATTERN)
+    ok = s.rlike(TIME_PATTERN) & (F.substring(s, 1, 4) != F.lit("0000"))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, TIME_PATTERN, i)
+    def part(pos: int, length: int) -> Column:
+        return F.substring(s, pos, length).try_cast("int")
 
-    has_time = part(4) != F.lit("")
-    hour = F.when(has_time, part(4).cast("int")).otherwise(F.lit(0))
-    minute = F.when(has_time, part(5).cast("int")).otherwise(F.lit(0))
-    second = F.when(has_time, part(6).cast("decimal(8,6)")).otherwise(F.lit(0).cast("decimal(8,6)"))
+    has_time = F.length(s) > F.lit(10)
+    zero = F.lit(0)
+    second = F.when(has_time, F.substring(s, 18, 9).try_cast("decimal(8,6)")).otherwise(
+        zero.cast("decimal(8,6)"))
     ts = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        hour, minute, second, F.lit("UTC"),
+        part(1, 4), part(6, 2), part(9, 2),
+        F.when(has_time, part(12, 2)).otherwise(zero),
+        F.when(has_time, part(15, 2)).otherwise(zero),
+        second, F.lit("UTC"),
     )
     return F.when(ok, ts).cast("timestamp")
 

@@ -19,10 +19,11 @@ from venuescope.operators.ratings import pair_ratings, profile_users
 
 PAGE_SIZE = 1000
 
-# Fields of one history element, in stored order.
+# Fields of one history element, in stored order. checkin_seq comes first so
+# that sorting the elements as structs orders them along the timeline.
 HISTORY_FIELDS = [
-    "id", "venue_id", "latitude", "longitude", "c_latitude", "c_longitude",
-    "created_at", "rating", "total_chk", "checkin_seq", "total_venue_chk", "dst",
+    "checkin_seq", "id", "venue_id", "latitude", "longitude", "c_latitude", "c_longitude",
+    "created_at", "rating", "total_chk", "total_venue_chk", "dst",
 ]
 
 # Percentile levels of the activity statistics.
@@ -148,13 +149,8 @@ def checkin_history(checkins: DataFrame, venues: DataFrame, ratings: DataFrame,
 
 def paged_history(rc: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     paged = rc.withColumn("page", F.floor((F.col("checkin_seq") - 1) / F.lit(page_size)).cast("int"))
-    grouped = paged.groupBy("user_id", "page").agg(F.collect_list(_history_element()).alias("chks"))
-    ordered = F.array_sort(
-        F.col("chks"),
-        lambda a, b: F.when(a["checkin_seq"] < b["checkin_seq"], -1)
-        .when(a["checkin_seq"] > b["checkin_seq"], 1).otherwise(0),
-    )
-    return grouped.select("user_id", "page", ordered.alias("chks"))
+    return paged.groupBy("user_id", "page").agg(
+        F.sort_array(F.collect_list(_history_element())).alias("chks"))
 
 
 PROFILE_COLUMNS = [
