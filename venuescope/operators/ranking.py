@@ -31,14 +31,15 @@ def activity(users: DataFrame, checkins: DataFrame) -> DataFrame:
     return profile_users(users, checkins).select(F.col("id").alias("user_id"), "total_chk")
 
 
-_ACTIVITY_ORDER = [F.col("total_chk").desc(), F.col("user_id").asc()]
+def _activity_order() -> list:
+    return [F.col("total_chk").desc(), F.col("user_id").asc()]
 
 
 def profiles_by_activity(users: DataFrame, checkins: DataFrame) -> DataFrame:
     """All profile users numbered by check-in count descending, then id: user_id, total_chk, position."""
     # Buckets of equal activity, split further by ranges of 65,536 ids.
     bucket = F.struct(-F.col("total_chk"), F.floor(F.col("user_id") / F.lit(65536)))
-    return position_within(activity(users, checkins), [], _ACTIVITY_ORDER, "position", bucket=bucket)
+    return position_within(activity(users, checkins), [], _activity_order(), "position", bucket=bucket)
 
 
 def _numbered_top(df: DataFrame, order, n: int, skip: int = 0, name: str = "position") -> DataFrame:
@@ -51,12 +52,12 @@ def _numbered_top(df: DataFrame, order, n: int, skip: int = 0, name: str = "posi
 
 def top_active_users(users: DataFrame, checkins: DataFrame, k: int = COHORT_SIZE) -> DataFrame:
     """The k most active profile users: user_id, total_chk, position."""
-    return _numbered_top(activity(users, checkins), _ACTIVITY_ORDER, k)
+    return _numbered_top(activity(users, checkins), _activity_order(), k)
 
 
 def result_page(users: DataFrame, checkins: DataFrame, page_size: int = 10, offset: int = 10) -> DataFrame:
     """Profile users ``offset + 1`` to ``offset + page_size`` in activity order."""
-    return _numbered_top(activity(users, checkins), _ACTIVITY_ORDER, page_size, skip=offset)
+    return _numbered_top(activity(users, checkins), _activity_order(), page_size, skip=offset)
 
 
 def friend_counts(users: DataFrame, checkins: DataFrame, socialgraph: DataFrame) -> DataFrame:
