@@ -1,0 +1,43 @@
+"""Exact discrete percentiles per group from value counts.
+
+The p-th percentile of a group is the smallest value x such that at least
+p * n of the group's n non-NULL values are at most x. Values are first counted
+per (group, value) with a partial aggregate; a running count over each
+group's distinct values then finds the percentile. The window per group holds
+one row per distinct value, so a group with millions of rows but few distinct
+values (offset distances take eleven, pair ratings a handful) stays small, and
+the plan uses only hash aggregates instead of the sort-based fallback of the
+object-based percentile aggregates.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def discrete_percentiles(df: DataFrame, group: str, value: str,
+                         levels: Sequence[tuple[str, float]], count_name: str | None = None) -> DataFrame:
+    """One row per group with a non-NULL value: ``group``, one column per (name, p) level.
+
+    Groups whose values are all NULL are absent; join on ``group`` to keep them
+    with NULL percentiles. ``count_name`` adds the non-NULL count.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    return percentiles_from_counts(counts, group, value, "_c", levels, count_name)
+
+
+def percentiles_from_counts(counts: DataFrame, group: str, value: str, count: str,
+                            levels: Sequence[tuple[str, float]], count_name: str | None = None) -> DataFrame:
+    """``discrete_percentiles`` from a table of (group, value, count) with non-NULL values."""
+    counts = counts.groupBy(group, value).agg(F.sum(count).alias("_c"))
+    running = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    counts = counts.withColumn("_cum", F.sum("_c").over(running)).withColumn(
+        "_n", F.sum("_c").over(Window.partitionBy(group)))
+    aggs = [F.min(F.when(F.col("_cum") >= F.lit(p) * F.col("_n"), F.col(value))).alias(name)
+            for name, p in levels]
+    if count_name is not None:
+        aggs.append(F.max("_n").alias(count_name))
+    return counts.groupBy(group).agg(*aggs)

@@ -65,20 +65,41 @@ def checkins_rollup(checkins: DataFrame, venues: DataFrame, ratings: DataFrame,
     c = c.select("user_id", "venue_id",
                  approx_distance_km("latitude", "longitude", "c_latitude", "c_longitude").alias("dst"))
     c = c.join(pair_ratings(ratings), ["user_id", "venue_id"], "left")
-    return c.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("total_chk"),
-        F.count_distinct("venue_id").alias("distinct_chk"),
-        *_percentiles(exact),
-    )
+    if not exact:
+        return c.groupBy("user_id").agg(
+            F.count(F.lit(1)).alias("total_chk"),
+            F.count_distinct("venue_id").alias("distinct_chk"),
+            *_percentiles(exact),
+        )
+    return rollup_from_rated(c)
 
 
 def rollup_from_rated(rated: DataFrame) -> DataFrame:
-    """The flat statistics of ``checkins_rollup`` from already rated, enriched check-ins."""
-    return rated.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("total_chk"),
-        F.count_distinct("venue_id").alias("distinct_chk"),
-        *_percentiles(True),
-    )
+    """The flat statistics of ``checkins_rollup`` from rated check-ins with ``dst``.
+
+    One partial aggregate counts check-ins per (user, venue, dst, rating); the
+    totals, distinct venues and both value distributions are all read from it,
+    so the check-ins are scanned and shuffled once. Percentiles are exact
+    (``percentiles_from_counts``). NULL user ids form one group throughout.
+    """
+    from venuescope.operators.percentiles import percentiles_from_counts
+
+    cells = rated.groupBy("user_id", "venue_id", "dst", "rating").agg(F.count(F.lit(1)).alias("_n"))
+    pairs = cells.groupBy("user_id", "venue_id").agg(F.sum("_n").alias("_n"))
+    counts = pairs.groupBy("user_id").agg(F.sum("_n").cast("long").alias("total_chk"),
+                                          F.count("venue_id").alias("distinct_chk"))
+    dst = percentiles_from_counts(cells.where(F.col("dst").isNotNull()), "user_id", "dst", "_n",
+                                  [("median_dst", MEDIAN)])
+    rating = percentiles_from_counts(cells.where(F.col("rating").isNotNull()), "user_id", "rating", "_n",
+                                     [("median_rating", MEDIAN), ("p95_rating", P95)])
+    out = _join_on_user(counts, dst)
+    out = _join_on_user(out, rating)
+    return out.select("user_id", "total_chk", "distinct_chk", "median_dst", "median_rating", "p95_rating")
+
+
+def _join_on_user(left: DataFrame, right: DataFrame) -> DataFrame:
+    r = right.withColumnRenamed("user_id", "_r_user_id")
+    return left.join(r, F.col("user_id").eqNullSafe(F.col("_r_user_id")), "left").drop("_r_user_id")
 
 
 def _percentiles(exact: bool) -> list:
