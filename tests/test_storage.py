@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from venuescope.plans.etl import run_etl
 from venuescope.plans.serving import run_serving
 from venuescope.plans.training import run_training
-from venuescope.sources.snapshots import dataset_path, land_snapshots, read_dataset, read_snapshots
-from venuescope.sources.tables import read_sources
+from venuescope.sources.snapshots import dataset_path, land_snapshots, read_dataset, read_snapshots, write_dataset
+from venuescope.sources.tables import conform, read_sources
 
 
 def test_snapshots_are_replaced_not_appended(spark, scratch_dir):
@@ -40,3 +41,20 @@ def test_etl_training_and_serving(spark, scratch_dir):
     assert set(served) == {"nearby", "friend_venues", "next_place", "trajectory", "closeness"}
     assert served["trajectory"] == src.checkins.join(
         src.users.select(F.col("id").alias("user_id")), "user_id", "left_semi").count()
+
+
+def test_rewriting_a_dataset_keeps_earlier_results(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "numbers")
+    write_dataset(spark.range(5), path)
+    first = read_dataset(spark, path)
+    write_dataset(spark.range(7), path)
+    assert (first.count(), read_dataset(spark, path).count()) == (5, 7)
+    broken = spark.range(9).select(F.raise_error(F.lit("stopped part-way")).alias("id"))
+    with pytest.raises(Exception, match="stopped part-way"):
+        write_dataset(broken, path)
+    assert read_dataset(spark, path).count() == 7
+
+
+def test_fractional_ratings_are_kept(spark):
+    rows = spark.createDataFrame([(1, 2, 3.5)], "user_id long, venue_id long, rating double")
+    assert conform("ratings", rows).first()["rating"] == 3.5

@@ -11,6 +11,8 @@ CASES = [
     ("2012-01-01 10:00:00.5", dt.datetime(2012, 1, 1, 10, 0, 0, 500000)),
     ("2013-06-04 10:41:09.773077", dt.datetime(2013, 6, 4, 10, 41, 9, 773077)),
     ("  2012-01-01 10:00:00  ", dt.datetime(2012, 1, 1, 10, 0, 0)),
+    ("\t2012-01-01 10:00:00\r\n", dt.datetime(2012, 1, 1, 10, 0, 0)),
+    ("1970-01-01\n", dt.datetime(1970, 1, 1)),
     ("1970-01-01", dt.datetime(1970, 1, 1)),
     ("2011-02-30 10:00:00", None),
     ("2012-13-45 25:61:00", None),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # try_make_timestamp.
 TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?)?$"
+    r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?)?\z"
 )
 
 
@@ -29,7 +29,7 @@ def parse_utc_time(text) -> Column:
     One pattern match validates the shape; the parts are then read from their
     fixed positions, which costs far less than extracting regex groups.
     """
-    s = F.trim(F.col(text) if isinstance(text, str) else text)
+    s = F.trim(F.col(text) if isinstance(text, str) else text, F.lit(" \t\n\r\f\v"))
     ok = s.rlike(TIME_PATTERN) & (F.substring(s, 1, 4) != F.lit("0000"))
 
     def part(pos: int, length: int) -> Column:

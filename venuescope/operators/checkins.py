@@ -119,12 +119,6 @@ def checkin_offset(checkins: DataFrame, venues: DataFrame) -> DataFrame:
     )
 
 
-ROW_ENRICHED_COLUMNS = [
-    "id", "user_id", "venue_id", "latitude", "longitude", "c_latitude", "c_longitude",
-    "dst", "v_gh4", "created_at",
-]
-
-
 def enrich_rows(checkins: DataFrame, venues: DataFrame) -> DataFrame:
     """Row-level enrichment: venue position and cell, offset distance and parsed time.
 

@@ -259,9 +259,3 @@ def own_history(linked_or_profiles: DataFrame) -> DataFrame:
     rows = linked_or_profiles.where(F.col("chks").isNotNull())
     chk = rows.select(F.col("id").alias("user_id"), F.explode("chks").alias("c"))
     return chk.select("user_id", *[F.col(f"c.{f}").alias(f) for f in HISTORY_FIELDS])
-
-
-def profiles_with_total(profiles: DataFrame) -> DataFrame:
-    """One row per profile user from paged profiles (page 0): id, total_chk, friends."""
-    return profiles.where(F.col("page") == 0).select("id", "total_chk", "friends")
-

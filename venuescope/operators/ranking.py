@@ -1,7 +1,7 @@
 """Orderings, cohorts and pages over profile users and scores.
 
-Global orderings number rows with ``position_within`` over no group, so they
-run as a range-partitioned sort rather than a single-task window. Cohorts and
+The global ordering numbers users within groups of equal activity, and adds the
+number of more active users from a count per activity. Cohorts and
 pages of a fixed size are top-k queries, which Spark runs as a per-partition
 top-k followed by one small merge.
 """
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuescope.operators.ordering import position_within, rank_within
-from venuescope.operators.profiles import friend_sets
 from venuescope.operators.ratings import profile_users, rated_interactions
 from venuescope.operators.scoring import share_of_user_max
 
@@ -37,9 +36,15 @@ def _activity_order() -> list:
 
 def profiles_by_activity(users: DataFrame, checkins: DataFrame) -> DataFrame:
     """All profile users numbered by check-in count descending, then id: user_id, total_chk, position."""
-    # Buckets of equal activity, split further by ranges of 65,536 ids.
-    bucket = F.struct(-F.col("total_chk"), F.floor(F.col("user_id") / F.lit(65536)))
-    return position_within(activity(users, checkins), [], _activity_order(), "position", bucket=bucket)
+    rows = activity(users, checkins)
+    # Users of equal activity are numbered by ranges of 65,536 ids, then moved behind all more active ones.
+    equal = position_within(rows, ["total_chk"], [F.col("user_id").asc()], "_place",
+                            bucket=F.floor(F.col("user_id") / F.lit(65536)))
+    more_active = Window.orderBy(F.col("total_chk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy("total_chk").agg(F.count(F.lit(1)).alias("_n"))
+              .select(F.col("total_chk").alias("_total"), F.coalesce(F.sum("_n").over(more_active), F.lit(0)).alias("_before")))
+    return equal.join(before, F.col("total_chk").eqNullSafe(F.col("_total"))).select(
+        "user_id", "total_chk", (F.col("_before") + F.col("_place")).cast("int").alias("position"))
 
 
 def _numbered_top(df: DataFrame, order, n: int, skip: int = 0, name: str = "position") -> DataFrame:
@@ -63,9 +68,9 @@ def result_page(users: DataFrame, checkins: DataFrame, page_size: int = 10, offs
 def friend_counts(users: DataFrame, checkins: DataFrame, socialgraph: DataFrame) -> DataFrame:
     """Profile users with the number of distinct listed friends (NULL if they list nobody)."""
     p = profile_users(users, checkins).select(F.col("id").alias("user_id"))
-    fs = friend_sets(socialgraph)
-    j = p.join(fs, p["user_id"] == fs["first_user_id"], "left")
-    return j.select("user_id", F.size("friends").cast("int").alias("friend_count"))
+    friends = (socialgraph.select("first_user_id", "second_user_id").distinct()
+               .groupBy("first_user_id").agg(F.count("second_user_id").cast("int").alias("friend_count")))
+    return p.join(friends, p["user_id"] == friends["first_user_id"], "left").select("user_id", "friend_count")
 
 
 def top_connected_users(users: DataFrame, checkins: DataFrame, socialgraph: DataFrame,

@@ -59,15 +59,6 @@ def user_venue_summary(users: DataFrame, checkins: DataFrame, ratings: DataFrame
         "user_id", "venue_id", "last_visit", "rating", "visits")
 
 
-def rated_visits(users: DataFrame, checkins: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Profile users' visited pairs with visit count and pair rating (NULL if unrated)."""
-    v = visits(checkins)
-    known = users.select(F.col("id").alias("user_id"))
-    v = v.join(known, "user_id", "left_semi")
-    return v.join(pair_ratings(ratings), ["user_id", "venue_id"], "left").select(
-        "user_id", "venue_id", "visits", "rating")
-
-
 def interactions(checkins: DataFrame, venues: DataFrame, ratings: DataFrame) -> DataFrame:
     """The rating matrix: one row per distinct visited (user_id, venue_id), NULL ids included.
 

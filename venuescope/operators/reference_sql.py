@@ -411,6 +411,17 @@ NEARBY_BY_MEAN_RATING = (
 )
 
 # Statement per query name.
+FRIEND_SUGGESTIONS = """
+WITH edges AS (
+  SELECT DISTINCT first_user_id AS a, second_user_id AS b FROM socialgraph
+  WHERE first_user_id <> second_user_id AND first_user_id IN (SELECT id FROM users) AND second_user_id IN (SELECT id FROM users)
+), common AS (
+  SELECT x.a AS user_id, y.b AS suggested_id, count(DISTINCT x.b) AS common_friends
+  FROM edges x JOIN edges y ON x.b = y.a WHERE x.a <> y.b AND (x.a, y.b) NOT IN (SELECT (a, b) FROM edges) GROUP BY ALL
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY common_friends DESC, suggested_id) AS INTEGER) AS rank FROM common
+"""
+
 REFERENCE_SQL = {
     "pair_ratings": PAIR_RATINGS,
     "friend_sets": FRIEND_SETS,
@@ -449,6 +460,7 @@ REFERENCE_SQL = {
     "next_place": NEXT_PLACE,
     "next_place_by_visits": NEXT_PLACE_BY_VISITS,
     "top_active_next_place": TOP_ACTIVE_NEXT_PLACE,
+    "friend_suggestions": FRIEND_SUGGESTIONS,
     "friend_closeness": FRIEND_CLOSENESS,
     "friend_closeness_per_venue": FRIEND_CLOSENESS_PER_VENUE,
     "top_connected_friend_closeness": TOP_CONNECTED_FRIEND_CLOSENESS,

@@ -183,11 +183,12 @@ def share_of_user_max(df: DataFrame, value: str, out: str) -> DataFrame:
     """Divide ``value`` by the user's largest ``value``; NULL when that largest is 0.
 
     The maximum is a partial aggregate joined back on user_id, so no window
-    holds a whole user.
+    holds a whole user. The join is null-safe: its partitioning is then of no use to
+    later steps, which leaves adaptive execution free to split a busy user.
     """
-    mx = df.groupBy("user_id").agg(F.max(value).alias("_user_max"))
-    return df.join(mx, "user_id").withColumn(
-        out, F.try_divide(F.col(value), F.col("_user_max"))).drop("_user_max")
+    mx = df.groupBy(F.col("user_id").alias("_max_user")).agg(F.max(value).alias("_user_max"))
+    return df.join(mx, F.col("user_id").eqNullSafe(F.col("_max_user"))).withColumn(
+        out, F.try_divide(F.col(value), F.col("_user_max"))).drop("_max_user", "_user_max")
 
 
 def next_place(users: DataFrame, checkins: DataFrame, ratings: DataFrame,

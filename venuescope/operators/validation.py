@@ -28,7 +28,8 @@ def _melt(table: str, agg: DataFrame, rules: list[str]) -> DataFrame:
 
 
 def _flag_known(df: DataFrame, col: str, ids: DataFrame, flag: str) -> DataFrame:
-    known = ids.select(F.col("id").alias(f"_{flag}_id")).distinct().withColumn(flag, F.lit(True))
+    # Ids are unique; a distinct() here would keep adaptive execution from splitting a busy id.
+    known = ids.select(F.col("id").alias(f"_{flag}_id")).withColumn(flag, F.lit(True))
     return df.join(known, df[col] == known[f"_{flag}_id"], "left").drop(f"_{flag}_id")
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuescope.operators import checkins as chk
 from venuescope.operators import profiles as prof
-from venuescope.operators import ranking, scoring, trajectory, validation
+from venuescope.operators import ranking, scoring, suggestions, trajectory, validation
 from venuescope.operators import ratings as rat
 from venuescope.recommender import nearby
-from venuescope.sources.tables import read_sources
+from venuescope.sources.tables import conform, read_sources
 
 
 def _src(spark: SparkSession, source_dir: str):
@@ -227,6 +227,18 @@ def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation.source_validation(s.users, s.venues, s.checkins, s.ratings, s.socialgraph)
 
 
+def friend_recommendations_skewed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Friend-suggested venues on the friendship graph in which one account lists very many users."""
+    s = _src(spark, source_dir)
+    edges = conform("socialgraph", spark.read.parquet(f"{source_dir}/socialgraph_skewed.parquet"))
+    return scoring.friend_recommendations(s.users, s.checkins, s.ratings, edges)
+
+
+def friend_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return suggestions.friend_suggestions(s.users, s.socialgraph)
+
+
 # Demonstration cohorts: the ten most active and the ten best-connected users.
 
 def _active_cohort(s) -> DataFrame:
@@ -239,24 +251,28 @@ def _connected_cohort(s) -> DataFrame:
 
 def top_active_friend_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
-    recs = scoring.friend_recommendations(s.users, s.checkins, s.ratings, s.socialgraph)
-    return ranking.in_cohort(recs, _active_cohort(s))
+    edges = ranking.in_cohort(s.socialgraph, _active_cohort(s), col="first_user_id")
+    return scoring.friend_recommendations(s.users, s.checkins, s.ratings, edges)
 
 
 def top_active_next_place(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
-    return ranking.in_cohort(scoring.next_place(s.users, s.checkins, s.ratings), _active_cohort(s))
+    cohort = _active_cohort(s)
+    return scoring.next_place(ranking.in_cohort(s.users, cohort, col="id"), ranking.in_cohort(s.checkins, cohort),
+                              ranking.in_cohort(s.ratings, cohort))
 
 
 def top_connected_friend_closeness(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
-    close = scoring.friend_closeness(s.users, s.checkins, s.ratings, s.socialgraph)
-    return ranking.in_cohort(close, _connected_cohort(s))
+    edges = ranking.in_cohort(s.socialgraph, _connected_cohort(s), col="first_user_id")
+    return scoring.friend_closeness(s.users, s.checkins, s.ratings, edges)
 
 
 def top_connected_trajectory(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
-    return ranking.in_cohort(trajectory.user_trajectory(s.users, s.venues, s.checkins), _connected_cohort(s))
+    cohort = _connected_cohort(s)
+    return trajectory.user_trajectory(ranking.in_cohort(s.users, cohort, col="id"), s.venues,
+                                      ranking.in_cohort(s.checkins, cohort))
 
 
 def top_active_linked_profiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from venuescope import schemas
 
@@ -14,10 +15,10 @@ from venuescope import schemas
 def conform(name: str, df: DataFrame) -> DataFrame:
     """Cast a raw source frame to its declared schema (ratings become double)."""
     schema = schemas.SOURCES[name]
-    df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    types = {f.name: f.dataType for f in schema.fields}
     if name == "ratings":
-        df = df.withColumn("rating", F.col("rating").cast("double"))
-    return df
+        types["rating"] = T.DoubleType()
+    return df.select([F.col(c).cast(t).alias(c) for c, t in types.items()])
 
 
 def read_source(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
