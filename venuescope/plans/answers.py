@@ -234,6 +234,14 @@ def friend_recommendations_skewed(spark: SparkSession, source_dir: str) -> DataF
     return scoring.friend_recommendations(s.users, s.checkins, s.ratings, edges)
 
 
+def recommendation_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the friend-suggested and next-place answers foresee where users went next."""
+    from venuescope.recommender.backtest import backtest
+
+    s = _src(spark, source_dir)
+    return backtest(s.users, s.checkins, s.ratings, s.socialgraph)
+
+
 def friend_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return suggestions.friend_suggestions(s.users, s.socialgraph)

@@ -1,10 +1,10 @@
 """Per-user check-in counts kept current while check-ins arrive as a stream.
 
 State is kept per (user_id, venue_id) pair by a streaming aggregation, so it is
-spread over all tasks by hash and checkpointed with the query. After each
-micro-batch the per-user totals (check-ins and distinct venues) are rebuilt
-from the full pair state and replace the result table, so a batch that is run
-again after a restart writes the same result, and nothing is counted twice.
+spread over all tasks by hash and checkpointed with the query. Each micro-batch
+appends the new counts of the pairs that it changed, and of no others. A pair's
+count only grows, so readers take its largest; a batch that is run again after
+a restart appends the same counts, and nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -41,9 +41,15 @@ def start_activity_counts(spark: SparkSession, input_dir: str, output_path: str,
     pairs = pair_counts(read_checkin_stream(spark, input_dir, max_files_per_trigger, fmt))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        user_totals(batch).write.mode("overwrite").format(fmt).save(output_path)
+        batch.write.mode("append").format(fmt).save(output_path)
 
-    writer = (pairs.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = (pairs.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def read_activity_counts(spark: SparkSession, output_path: str, fmt: str = "parquet") -> DataFrame:
+    """The current totals per user, from the latest count of each pair."""
+    changes = spark.read.format(fmt).load(output_path)
+    return user_totals(changes.groupBy("user_id", "venue_id").agg(F.max("n").alias("n")))
