@@ -17,6 +17,8 @@ from venuescope.storage import checkpoint_root
 
 DAMPING = 0.85
 ROUNDS = 12
+#: Rounds whose plans run as one job; more make the plan long, fewer cost a job each.
+ROUNDS_PER_JOB = 4
 _LINK = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
 
@@ -35,16 +37,19 @@ def _domains(host: Column) -> Column:
 
 
 def _links(pages: DataFrame) -> DataFrame:
-    """``source`` and ``target`` hosts and the number of links: those in the pages, and one between a host and its domain."""
+    """``source`` and ``target`` hosts and the number of links: those in the pages, and one between a host and its domain.
+
+    The pages are read once; what follows works on pairs of hosts.
+    """
     written = (pages.select("host", F.explode(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINK), F.lit(1))).alias("t"))
                .select(F.col("host").alias("source"), F.translate("t", string.ascii_uppercase, string.ascii_lowercase).alias("target"))
-               .groupBy("source", "target").agg(F.count(F.lit(1)).alias("n")))
+               .groupBy("source", "target").agg(F.count(F.lit(1)).alias("n")).checkpoint())
     above = F.get(_domains(F.col("source")), 1)
     hosts = pages.select(F.col("host").alias("source")).unionByName(written.select(F.col("target").alias("source"))).distinct()
     sites = hosts.withColumn("target", above).where("contains(target, '.')").withColumn("n", F.lit(1).cast("long"))
     both = sites.unionByName(sites.select(F.col("target").alias("source"), F.col("source").alias("target"), "n"))
     return (written.unionByName(both).where("source <> '' AND target <> '' AND source <> target")
-            .groupBy("source", "target").agg(F.sum("n").alias("n")))
+            .groupBy("source", "target").agg(F.sum("n").alias("n")).checkpoint())
 
 
 def spread(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -57,11 +62,13 @@ def spread(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> DataFram
     total = seeds.groupBy("kind").agg(F.sum("seed").alias("total"))
     start = seeds.join(total, "kind").select("kind", "host", (F.col("seed") / F.col("total")).alias("score")).checkpoint()
     scores = start
-    for _ in range(rounds):
+    for done in range(1, rounds + 1):
         moved = (scores.withColumnRenamed("host", "source").join(shares, ["kind", "source"])
                  .select("kind", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score")))
         scores = (moved.unionByName(start.withColumn("score", (1 - DAMPING) * F.col("score")))
-                  .groupBy("kind", "host").agg(F.sum("score").alias("score")).checkpoint())
+                  .groupBy("kind", "host").agg(F.sum("score").alias("score")))
+        if done % ROUNDS_PER_JOB == 0 or done == rounds:
+            scores = scores.checkpoint()
     return scores
 
 
