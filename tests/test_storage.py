@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from venuescope.plans import answers
 from venuescope.plans.etl import run_etl
 from venuescope.plans.serving import run_serving
 from venuescope.plans.training import run_training
 from venuescope.sources.snapshots import dataset_path, land_snapshots, read_dataset, read_snapshots, write_dataset
 from venuescope.sources.tables import conform, read_sources
+from venuescope.storage import data_root
 
 
 def test_snapshots_are_replaced_not_appended(spark, scratch_dir):
@@ -58,3 +60,21 @@ def test_rewriting_a_dataset_keeps_earlier_results(spark, scratch_dir):
 def test_fractional_ratings_are_kept(spark):
     rows = spark.createDataFrame([(1, 2, 3.5)], "user_id long, venue_id long, rating double")
     assert conform("ratings", rows).first()["rating"] == 3.5
+
+
+def test_output_folder_depends_on_the_working_directory_for_relative_paths_only(spark, scratch_dir, monkeypatch):
+    inputs = ["s3a://bucket/export", "/data/export", "export"]
+    before = [data_root(spark, i) for i in inputs]
+    monkeypatch.chdir(scratch_dir)
+    assert [data_root(spark, i) == b for i, b in zip(inputs, before)] == [True, True, False]
+
+
+def test_views_hold_stored_tables(spark):
+    folder = data_dir("sf0.001")
+    counts = {r["view_name"]: r["rows"] for r in answers.sql_views(spark, folder).collect()}
+    src = read_sources(spark, folder)
+    assert counts["checkins"] == src.checkins.count()
+    assert counts["checkins_agg"] == answers.enriched_checkins(spark, folder).count()
+    assert counts["social_graph_rollup"] == src.socialgraph.select("first_user_id").distinct().count()
+    plan = spark.table("profiles")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan

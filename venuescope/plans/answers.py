@@ -350,15 +350,25 @@ LEFT JOIN venues v ON c.venue_id = v.id
 
 
 def sql_views(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish sources and derived tables under their names; count each through SQL."""
+    """Publish sources and derived tables under their names; count each through SQL.
+
+    Derived tables are stored first, so statements on their views read them and don't build them again.
+    """
+    from venuescope.sources.snapshots import dataset_path, read_dataset, write_dataset
     from venuescope.sources.views import publish, view_counts
 
     s = _src(spark, source_dir)
     frames = dict(s.as_dict())
-    frames["checkins_agg"] = chk.enriched_checkins(s.checkins, s.venues)
-    frames["social_graph_rollup"] = prof.friend_sets(s.socialgraph)
-    frames["checkins_rollup"] = prof.checkins_rollup(s.checkins, s.venues, s.ratings)
-    frames["profiles"] = prof.user_profiles(s.users, s.venues, s.checkins, s.ratings, s.socialgraph)
+    derived = {
+        "checkins_agg": chk.enriched_checkins(s.checkins, s.venues),
+        "social_graph_rollup": prof.friend_sets(s.socialgraph),
+        "checkins_rollup": prof.checkins_rollup(s.checkins, s.venues, s.ratings),
+        "profiles": prof.user_profiles(s.users, s.venues, s.checkins, s.ratings, s.socialgraph),
+    }
+    for name, df in derived.items():
+        path = dataset_path(_root(spark, source_dir), f"views/{name}")
+        write_dataset(df, path)
+        frames[name] = read_dataset(spark, path)
     publish(frames)
     return view_counts(spark, list(frames))
 

@@ -32,7 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def data_root(spark: SparkSession, source_dir: str) -> str:
-    """A stable folder for the outputs derived from one input folder."""
-    key = hashlib.md5(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    """A stable folder for the outputs derived from one input folder, which may be an address such as ``s3a://...``."""
+    has_scheme = ":" in source_dir.partition("/")[0]
+    key = hashlib.md5((source_dir if has_scheme else os.path.abspath(source_dir)).encode()).hexdigest()[:12]
     base = checkpoint_root(spark)
     return base.rstrip("/") + f"/venuescope-data/{key}"
