@@ -73,12 +73,19 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: i
     plan = (targets.join(first.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
             .withColumn("step", F.coalesce(F.floor(F.try_divide(F.col("target"), F.col("source_size")) * (1 << FRACTION_BITS)), F.lit(0)))
             .withColumnRenamed("source", "of_source"))
-    planned = placed.join(plan, F.col("source").eqNullSafe(F.col("of_source")))
+    # One source may hold most rows, so they meet its plan by partition and source, not by source alone.
+    spots = laid_out.select(part.alias("in_part"), F.col("source").alias("in_source")).distinct()
+
+    def with_plan(plan: DataFrame) -> DataFrame:
+        by_part = spots.join(plan, F.col("in_source").eqNullSafe(F.col("of_source")))
+        return placed.join(by_part, (F.col("part") == F.col("in_part")) & F.col("source").eqNullSafe(F.col("in_source")))
+
+    planned = with_plan(plan)
     offsets = [F.pmod(F.xxhash64("of_source", F.lit(seed), F.lit(i)), F.lit(1 << FRACTION_BITS)) for i in range(OFFSETS)]
     missed = [F.struct(F.abs(F.sum(F.col("size") * _copies(offset)) - F.first("target")), offset) for offset in offsets]
     best = planned.groupBy("of_source").agg(F.array_min(F.array(*missed))["col2"].alias("offset"))
     chosen = plan.join(best.withColumnRenamed("of_source", "s"), F.col("of_source").eqNullSafe(F.col("s")))
-    return (placed.join(chosen, F.col("source").eqNullSafe(F.col("of_source"))).withColumn("copies", _copies(F.col("offset")))
+    return (with_plan(chosen).withColumn("copies", _copies(F.col("offset")))
             .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
 
 
