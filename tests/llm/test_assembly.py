@@ -28,6 +28,16 @@ def test_mix_meets_targets(spark):
     assert mix(documents.repartition(5)).exceptAll(mixed).isEmpty()
 
 
+def test_mix_of_null_sources_and_empty_tables(spark):
+    rows = [(i, None if i % 3 else "a", "some words here") for i in range(60)] + [(60, "b", None), (61, "b", ""), (61, "b", "")]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mix(documents).collect()
+    assert sorted(r["doc_id"] for r in mixed) == sorted(r[0] for r in rows)
+    assert {r["source_size"] for r in mixed} == {120, 60, 0}
+    assert all(r["taken"] == 0 for r in mixed if r["size"] == 0)
+    assert mix(documents.limit(0)).count() == 0
+
+
 def test_packing_loses_no_token(odd_documents, no_documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
