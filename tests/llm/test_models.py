@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -45,6 +50,32 @@ def test_odd_rows_are_scored(odd_documents, no_documents):
     assert cross_entropy_difference(no_documents, no_documents).count() == resample(no_documents, no_documents, 0.5).count() == 0
 
 
+def _losses(texts, model_texts, vocabulary, scale):
+    """Mean loss of each text under a bigram model of other texts."""
+    lists = [["<start>", *t.split()] for t in model_texts]
+    words, pairs = Counter(w for x in lists for w in x), Counter(p for x in lists for p in zip(x, x[1:]))
+    total = sum(words.values()) - len(lists)
+
+    def loss(previous, word):
+        share = (words[word] * scale + 1) / (total * scale + vocabulary)
+        return -math.log((pairs[previous, word] * scale + 20 * share) / (words[previous] * scale + 20))
+
+    return [sum(map(loss, ["<start>", *t.split()], t.split())) / len(t.split()) for t in texts]
+
+
+def test_likeness_counts_every_word_and_pair(spark):
+    draw = random.Random(5)
+    texts = [" ".join(f"w{draw.randrange(draw.choice((3, 40, 300_000)))}" for _ in range(1500)) for _ in range(200)]
+    vocabulary = len({w for t in texts for w in t.split()})
+    assert vocabulary > 1 << 16
+    rows = [(None if i < 2 else i // 2, t) for i, t in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = cross_entropy_difference(documents, documents.where("doc_id < 30"), bucket_words=50_000).collect()
+    want = zip(_losses(texts, texts[2:60], vocabulary, 1), _losses(texts, texts, vocabulary, 58 / 200))
+    assert sorted((r["target_loss"], r["background_loss"]) for r in found) == [pytest.approx(x, abs=1e-6) for x in sorted(want)]
+    assert Counter(r["doc_id"] for r in found) == Counter(r[0] for r in rows)
+
+
 def test_keep_largest_breaks_ties_by_id(spark):
     rows = spark.range(30_000).select(F.col("id").alias("doc_id"), (F.col("id") % 3).cast("double").alias("key"))
     kept = keep_largest(rows, "key", 10_500).where("kept")

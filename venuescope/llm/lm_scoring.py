@@ -1,16 +1,22 @@
 """Scoring texts by the cross-entropy difference of two language models.
 
-Both models are bigram models over one vocabulary, the most frequent words of
-the whole corpus. One is counted on the target texts, the other on all texts,
-and the second one's counts are scaled to the first one's size, so neither is
-surer of rare words only because it has seen more text. A document's score is
-its mean loss per word under the target model less that under the background
-model: the lower, the more it resembles the target.
+Both models are bigram models over all words of the corpus. One is counted on the
+target texts, the other on all texts, and the second one's counts are scaled to the
+first one's size, so neither is surer of rare words only because it has seen more
+text. A document's score is its mean loss per word under the target model less that
+under the background model: the lower, the more it resembles the target.
+
+No step holds a whole model. Words are dealt to buckets of bounded size, so that all
+occurrences of a word meet in one task, each with its predecessor and its document.
+That task counts the word and its pairs and returns what they add to each document.
+Words that make up a large share of the text are dealt by pair instead, and pairs that
+do are scored where they are read. There can only be a fixed number of either, so
+their counts are broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,70 +24,97 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuescope.llm.counts import feature_counts, sums_by_text
-from venuescope.llm.text import slices, word_hashes
+from venuescope.llm.text import chained, scramble, slices, word_hashes
+from venuescope.storage import checkpoint_root
 
-VOCABULARY = 1 << 16
-PAIRS = 1 << 21
 #: The weight of the word's overall share against the words seen after its predecessor.
 BACKOFF = 20.0
+#: Words of text that a bucket holds on average.
+BUCKET_WORDS = 1 << 21
+#: Words and pairs are frequent from one in this many words of either model's texts.
+FREQUENT_WORD, FREQUENT_PAIR = 1 << 12, 1 << 16
+#: Stands before the first word of every text.
+START = np.uint64(0)
+#: Losses are added up in whole multiples of one in this many nats, so their order doesn't matter.
+UNIT = 1 << 24
+_SLICE_BYTES, _SLICE_ROWS = 1 << 23, 1 << 15
+_NAMES = ["row", "doc_id", "n_words", "target", "background"]
+_SUMS = ", ".join(f"{name} long" for name in _NAMES)
+_DEALT = f"bucket long, first_row long, words binary, pairs binary, places binary, sums array<struct<{_SUMS}>>"
 
 
 @dataclass(frozen=True)
-class BigramModel:
-    """Counts of vocabulary entries, entry 0 being all other words, and of hashed pairs of entries."""
+class Totals:
+    """Size of the vocabulary, and the words of the target and of all texts."""
 
-    words: np.ndarray
-    pairs: np.ndarray
+    vocabulary: int
+    words: tuple[int, int]
 
-    def losses(self, previous: np.ndarray, word: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        """Negative log-probability of each word after its predecessor."""
-        share = (self.words[word] + 1) / (self.words.sum() + len(self.words))
-        return -np.log((self.pairs[pair] + BACKOFF * share) / (self.words[previous] + BACKOFF))
+    def losses(self, words: np.ndarray, pairs: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
+        """What occurrences of words add to their texts' losses under both models, in units.
 
+        ``words`` and ``pairs`` have a row of counts for each model. An occurrence adds the part of its own
+        loss that depends on it, and, unless it is the last, the part of the next word's that depends on its predecessor.
+        """
+        found = []
+        for size, word, pair, scale in zip(self.words, words, pairs, self.scales()):
+            share = (word * scale + 1) / (size * scale + self.vocabulary)
+            loss = np.where(last, 0, np.log(word * scale + BACKOFF)) - np.log(pair * scale + BACKOFF * share)
+            found.append(np.rint(loss * UNIT))
+        return found
+
+    def scales(self) -> tuple[float, float]:
+        """Factors of the counts that bring the background to the size of the target."""
+        return 1.0, min(1.0, max(1, self.words[0]) / max(1, self.words[1]))
 
-def most_frequent_words(documents: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """Sorted hashes of the ``size - 1`` most frequent words of all texts; ties go to the smaller hash."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words, n = np.unique(word_hashes(batch.column("text").to_pylist())[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    top = (documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(size - 1).select("word").toArrow())
-    return np.sort(top.column("word").to_numpy().view(np.uint64))
+@dataclass(frozen=True)
+class Frequent:
+    """Sorted hashes, and their counts in the target and in all texts as two rows."""
 
+    keys: np.ndarray
+    counts: np.ndarray
 
-def _entries(texts: list[str | None], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's entry, its predecessor's, their pair's hash, and where each text's words begin.
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are frequent, and for those their place."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return self.keys[at] == keys, at
 
-    The first word of a text follows entry 0.
-    """
+
+def _bigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words, their predecessors, and the offsets at which each text's words begin."""
     words, offsets = word_hashes(texts)
-    if len(vocabulary):
-        at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-        entry = np.where(vocabulary[at] == words, at + 1, 0)
-    else:
-        entry = np.zeros(len(words), np.int64)
-    previous = np.concatenate([[0], entry[:-1]])[:len(entry)]
-    previous[offsets[:-1][np.diff(offsets) > 0]] = 0
-    mixed = (previous.astype(np.uint64) << np.uint64(32) | entry.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    return entry, previous, (mixed >> np.uint64(64 - PAIRS.bit_length() + 1)).astype(np.int64), offsets
+    previous = np.concatenate([[START], words[:-1]])[:len(words)].astype(np.uint64)
+    previous[offsets[:-1][np.diff(offsets) > 0]] = START
+    return words, previous, offsets
+
 
+def _counted(target: DataFrame, documents: DataFrame, keys: Callable[[list[str | None]], np.ndarray]) -> DataFrame:
+    """``key`` and its counts ``target`` and ``background``, for the keys that a function finds in a list of texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, max_bytes=_SLICE_BYTES):
+            found, n = np.unique(keys(batch.column("text").to_pylist()), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
 
-def count_bigrams(texts: DataFrame, vocabulary: np.ndarray) -> BigramModel:
-    """Count words and pairs in all rows of ``texts(text)``."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    wanted, general = (t.select("text").mapInArrow(count, "key long, n long") for t in (target, documents))
+    none = F.lit(0).cast("long")
+    return (wanted.select("key", F.col("n").alias("target"), none.alias("background"))
+            .unionByName(general.select("key", none.alias("target"), F.col("n").alias("background")))
+            .groupBy("key").agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
 
-    def features(batch: list[str | None]) -> np.ndarray:
-        entry, _, pair, _ = _entries(batch, shared.value)
-        return np.concatenate([entry, pair + VOCABULARY])
 
-    counts = feature_counts(texts, features, VOCABULARY + PAIRS).astype(np.float32)
-    return BigramModel(counts[:VOCABULARY], counts[VOCABULARY:])
+def _frequent(counts: DataFrame, totals: Totals, one_in: int) -> Frequent:
+    least = [max(1, size / one_in) for size in totals.words]
+    rows = counts.where((F.col("target") >= least[0]) | (F.col("background") >= least[1])
+                        | (F.col("key") == int(START))).toArrow()
+    keys = rows.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return Frequent(keys[order], np.stack([rows.column(c).to_numpy()[order] for c in ("target", "background")]))
 
 
-def cross_entropy_difference(documents: DataFrame, target: DataFrame) -> DataFrame:
+def cross_entropy_difference(documents: DataFrame, target: DataFrame, bucket_words: int = BUCKET_WORDS) -> DataFrame:
     """Score every row of ``documents(doc_id, text)`` against ``target(text)``.
 
     Returns ``doc_id``, ``n_words``, ``target_loss`` and ``background_loss`` (mean per
@@ -91,23 +124,100 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame) -> DataFra
     repeated rows score alike; other columns are ignored, and an empty table
     gives an empty result.
     """
-    vocabulary = most_frequent_words(documents)
-    wanted, general = count_bigrams(target, vocabulary), count_bigrams(documents, vocabulary)
-    scale = np.float32(min(1.0, max(1.0, wanted.words.sum()) / max(1.0, general.words.sum())))
-    general = BigramModel(general.words * scale, general.pairs * scale)
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (vocabulary, (wanted.words, wanted.pairs), (general.words, general.pairs)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, *counts = shared.value
-        models = [BigramModel(*c) for c in counts]
-        for batch in slices(batches):
-            entry, previous, pair, offsets = _entries(batch.column("text").to_pylist(), known)
-            n = np.diff(offsets)
-            losses = [sums_by_text(m.losses(previous, entry, pair), offsets) / np.maximum(n, 1) for m in models]
-            columns = [pa.array(x, mask=n == 0) for x in (*losses, losses[0] - losses[1])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), *columns],
-                                             ["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    return documents.select("doc_id", "text").mapInArrow(
-        score, "doc_id long, n_words long, target_loss double, background_loss double, score double")
+    checkpoint_root(documents.sparkSession)
+    context = documents.sparkSession.sparkContext
+
+    def words_and_starts(texts: list[str | None]) -> np.ndarray:
+        words, previous, _ = _bigrams(texts)
+        return np.concatenate([words, previous[previous == START]])
+
+    counts = _counted(target, documents, words_and_starts).checkpoint()
+    size = counts.where(F.col("key") != int(START)).agg(
+        F.count(F.lit(1)), F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("background"), F.lit(0))).first()
+    totals = Totals(size[0], (size[1], size[2]))
+    words = _frequent(counts, totals, FREQUENT_WORD)
+    shared_words = context.broadcast(words)
+
+    def pairs_of_frequent_words(texts: list[str | None]) -> np.ndarray:
+        word, previous, _ = _bigrams(texts)
+        both = shared_words.value.find(word)[0] & shared_words.value.find(previous)[0]
+        return chained([previous[both], word[both]])
+
+    pairs = _frequent(_counted(target, documents, pairs_of_frequent_words), totals, FREQUENT_PAIR)
+    shared_pairs = context.broadcast(pairs)
+    n_buckets = sum(totals.words) // bucket_words + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in slices(batches, max_bytes=_SLICE_BYTES):
+            for start in range(0, whole.num_rows, _SLICE_ROWS):
+                yield _dealt(whole.slice(start, _SLICE_ROWS), totals, shared_words.value, shared_pairs.value, n_buckets)
+
+    def score(bucket: pa.Table) -> pa.Table:
+        return _scored(bucket, totals, shared_words.value)
+
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    examples = target.select(F.lit(-1).cast("long").alias("row"), F.lit(None).cast("long").alias("doc_id"), "text")
+    sums = (rows.mapInArrow(deal, _DEALT).unionByName(examples.mapInArrow(deal, _DEALT))
+            .groupBy("bucket").applyInArrow(score, _SUMS)
+            .groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("n_words", "target", "background")]))
+    starts = words.counts[:, words.keys == START].sum(axis=1) * totals.scales()
+    losses = [F.when(F.col("n_words") > 0, (F.col(c) / UNIT + float(np.log(n + BACKOFF))) / F.col("n_words"))
+              for c, n in zip(("target", "background"), starts)]
+    return (sums.select("doc_id", "n_words", losses[0].alias("target_loss"), losses[1].alias("background_loss"))
+            .withColumn("score", F.col("target_loss") - F.col("background_loss")))
+
+
+def _dealt(batch: pa.RecordBatch, totals: Totals, words: Frequent, pairs: Frequent, n_buckets: int) -> pa.RecordBatch:
+    """The words of a few texts by bucket, and a row with what their frequent pairs add to each text."""
+    word, previous, offsets = _bigrams(batch.column("text").to_pylist())
+    first_row, n = batch.column("row")[0].as_py(), np.diff(offsets)
+    text, pair = np.repeat(np.arange(len(n)), n), chained([previous, word])
+    last = np.zeros(len(word), bool)
+    last[offsets[1:][n > 0] - 1] = True
+    (common, word_at), (known, pair_at) = words.find(word), pairs.find(pair)
+    known &= common
+    bucket = (scramble(np.where(common, pair, word)) % np.uint64(n_buckets)).astype(np.int64)
+    sent = np.flatnonzero(~known)
+    sent = sent[np.lexsort((word[sent], bucket[sent]))]
+    used, begins = np.unique(bucket[sent], return_index=True)
+    place = (text << 1 | last).astype("<u2")
+    blobs = [[x[part].tobytes() for part in np.split(sent, begins[1:])] if len(sent) else [] for x in (word, pair, place)]
+    sums = []
+    if first_row >= 0:
+        here = totals.losses(words.counts[:, word_at[known]], pairs.counts[:, pair_at[known]], last[known])
+        added = [np.bincount(text[known], x, len(n)).astype(np.int64) for x in here]
+        columns = [batch.column("row"), batch.column("doc_id"), *map(pa.array, (n, *added))]
+        sums = pa.StructArray.from_arrays(columns, _NAMES)
+        used, blobs = np.append(used, first_row % n_buckets), [[*b, b""] for b in blobs]
+    ends = np.zeros(len(used) + 1, np.int32)
+    ends[-1] = len(sums)
+    empty = pa.array([], pa.struct([(c, pa.int64()) for c in _NAMES]))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(used, pa.int64()), pa.array(np.full(len(used), first_row)), *[pa.array(b, pa.binary()) for b in blobs],
+         pa.ListArray.from_arrays(pa.array(ends), sums if len(sums) else empty)],
+        ["bucket", "first_row", "words", "pairs", "places", "sums"])
+
+
+def _scored(bucket: pa.Table, totals: Totals, words: Frequent) -> pa.Table:
+    """What the words of a bucket add to each text, and the sums that came with them."""
+    word, pair, place = (np.frombuffer(b"".join(bucket.column(c).to_pylist()), t)
+                         for c, t in (("words", "<u8"), ("pairs", "<u8"), ("places", "<u2")))
+    lengths = [len(x) // 2 for x in bucket.column("places").to_pylist()]
+    first_row = np.repeat(bucket.column("first_row").to_numpy(), lengths)
+    general = first_row >= 0
+
+    def count(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        distinct, at = np.unique(keys, return_inverse=True)
+        return distinct, at, np.stack([np.bincount(at[of], minlength=len(distinct)) for of in (~general, general)])
+
+    distinct, word_at, word_counts = count(word)
+    common, common_at = words.find(distinct)
+    word_counts[:, common] = words.counts[:, common_at[common]]
+    _, pair_at, pair_counts = count(pair)
+    losses = totals.losses(word_counts[:, word_at[general]], pair_counts[:, pair_at[general]], (place[general] & 1).astype(bool))
+    rows, at = np.unique(first_row[general] + (place[general] >> 1), return_inverse=True)
+    added = [np.bincount(at, x, len(rows)).astype(np.int64) for x in losses]
+    here = pa.table([pa.array(rows, pa.int64()), pa.nulls(len(rows), pa.int64()), pa.array(np.zeros(len(rows), np.int64)),
+                     *map(pa.array, added)], _NAMES)
+    brought = [pa.table(c.flatten().flatten(), _NAMES) for c in bucket.column("sums").chunks]
+    return pa.concat_tables([here, *brought])
