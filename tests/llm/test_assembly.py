@@ -51,6 +51,16 @@ def test_packing_loses_no_token(odd_documents, no_documents):
     assert pack(no_documents, path).count() == 0
 
 
+def test_packing_special_names_and_long_white_space(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made up for the test.
+    texts = ["one <|endoftext|> two<|endoftext|>three", "a" + " " * 1_200_000 + "b", "it's  \u00e9t\u00e9 d'\u00c5 x 1 a\n b \u4e2d c"]
+    pieces = pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).orderBy("doc_id", "start").collect()
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(p["tokens"] for p in pieces if p["doc_id"] == i), "<u4").tolist()
+        assert ids == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_license_notices(spark, odd_documents, no_documents):
     rows = [(1, "Some words first. Released under the MIT License."), (2, "licensed under the apache license version 2.0"),
             (3, "This license plate is released under the bridge"), (4, None), (5, "MIT")]

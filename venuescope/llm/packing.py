@@ -10,20 +10,24 @@ documents that it reads.
 from __future__ import annotations
 
 import json
+import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from venuescope.llm.text import slices
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
-#: How byte-level BPE tokenizers split a text before they merge bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Byte-level tokenizers always split a text between a letter and a space that another letter follows.
+_BETWEEN_WORDS = re.compile("(?<=[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F])(?= [A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F])")
+#: Parts of a text whose ids are remembered, and the longest of them in characters.
+REMEMBERED, LONGEST_REMEMBERED = 1_000_000, 40
 _COLUMNS = "doc_id long, start long, length long, doc_tokens long, tokens binary"
 
 
@@ -33,33 +37,45 @@ def cut_lengths(n: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
     return [longest] * (n // longest) + [1 << i for i in reversed(range(rest.bit_length())) if rest >> i & 1]
 
 
-def byte_level_encoder(path: str) -> tiktoken.Encoding:
-    """The encoder of a byte-level BPE tokenizer file; names of special tokens in a text are ordinary text."""
-    with open(path, encoding="utf-8") as file:
-        stored = json.load(file)
-    if stored["pre_tokenizer"]["type"] != "ByteLevel" or stored["normalizer"] or stored["model"]["type"] != "BPE":
-        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    special, byte = {t["content"] for t in stored["added_tokens"]}, _bytes_by_symbol()
-    ranks = {bytes(byte[c] for c in token): i for token, i in stored["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+class Encoder(dict):
+    """The ids that a tokenizer file gives to texts, as little-endian unsigned 32-bit numbers.
 
-
-def _bytes_by_symbol() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for.
-
-    Visible Latin-1 characters stand for themselves, the other bytes for the characters from 256 on.
+    A text is encoded word by word where that can't change its ids, and the ids of
+    short parts are remembered. A word of plain letters goes straight to the
+    tokenizer's model, in whose vocabulary U+0120 stands for a space.
     """
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+
+    def __init__(self, path: str) -> None:
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        with open(path, encoding="utf-8") as file:
+            stored = json.load(file)
+        splits = stored["pre_tokenizer"] or {}
+        self.by_word = (splits.get("type") == "ByteLevel" and splits.get("use_regex", True) and not splits["add_prefix_space"]
+                        and not stored["normalizer"] and not stored["truncation"] and not stored["padding"]
+                        and not any(" " in t["content"] or t["content"].isalpha() or t["lstrip"] or t["rstrip"] or t["single_word"] for t in stored["added_tokens"]))
+
+    def __missing__(self, part: str) -> bytes:
+        if self.by_word and part.isascii() and part.removeprefix(" ").isalpha():
+            found = [token.id for token in self.model.tokenize(part.replace(" ", "\u0120"))]
+        else:
+            found = self.tokenizer.encode(part, add_special_tokens=False).ids
+        ids = struct.pack(f"<{len(found)}I", *found)
+        if len(part) <= LONGEST_REMEMBERED and len(self) < REMEMBERED:
+            self[part] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        return b"".join([self[part] for part in _BETWEEN_WORDS.split(text)]) if self.by_word else self[text]
 
 
 def pack(documents: DataFrame, tokenizer_path: str, longest: int = SEQUENCE_TOKENS, end: int = END_OF_TEXT) -> DataFrame:
     """Cut every row of ``documents(doc_id, text)`` into sequences of at most ``longest`` tokens.
 
-    ``longest`` is a power of two, and ``tokenizer_path`` a byte-level BPE file that
-    every executor can open. A document's tokens are those of its text, then
-    ``end``; a null or empty text has only ``end``. Returns a row for each piece:
+    ``longest`` is a power of two, and ``tokenizer_path`` a tokenizer file that every
+    executor can open. A document's tokens are those of its text, in which the name of a
+    special token stands for that token, then ``end``; a null or empty text has only ``end``. Returns a row for each piece:
     ``doc_id``, ``start`` (the document's tokens before it), ``length``, ``doc_tokens``,
     ``tokens`` (little-endian unsigned 32-bit ids), and ``sequence_id`` and ``offset``,
     its place in the packed corpus; as every piece is a whole sequence, the
@@ -71,11 +87,11 @@ def pack(documents: DataFrame, tokenizer_path: str, longest: int = SEQUENCE_TOKE
         raise ValueError("longest must be a power of two")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_encoder(tokenizer_path)
+        encoder, last = Encoder(tokenizer_path), np.array([end], "<u4").tobytes()
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids, at = np.array([*encoder.encode_ordinary(text or ""), end], "<u4").tobytes(), 0
+                ids, at = encoder.encode(text or "") + last, 0
                 for length in cut_lengths(len(ids) // 4, longest):
                     rows.append((doc_id, at, length, len(ids) // 4, ids[4 * at:4 * (at + length)]))
                     at += length
