@@ -69,6 +69,12 @@ def test_license_notices(spark, odd_documents, no_documents):
     assert license_notices(odd_documents).count() == license_notices(no_documents).count() == 0
 
 
+def test_license_notices_at_the_start_of_texts(spark):
+    rows = spark.range(4000).selectExpr("id AS doc_id", """concat(if(id % 2 = 0, '', 'It '), 'released under the MIT License ',
+        md5(string(id)), ' ', md5(string(-id)), ' ', md5(string(id + 0.5)))""")
+    assert license_notices(rows.toDF("doc_id", "text")).count() == 4000
+
+
 def test_url_verdicts(spark):
     bad, good = "http://bad.test/", "https://good.test/"  # made up for the test
     rows = [(1, bad + "a", None), (2, good + "ok/a", ""), (3, "http://FAN.test/x?y", f'<a href="{bad}">x</a>'), (4, None, None),

@@ -1,10 +1,10 @@
 """Finding license notices in documents, by MinHash over short overlapping windows.
 
-A document's words are read in windows of four five-word shingles, each window
-two words after the last. Sixteen MinHash minima of a window are looked up
-among those of the notices. Every shingle lies in two windows, so even a notice of
-one shingle, a quarter of either, shares a minimum with one of them in
-more than 9,999 of 10,000 cases, and longer notices have more windows. Where
+A document's words are read in windows of two five-word shingles, one from every
+word on and one that begins before the first. Sixteen MinHash minima of a window are
+looked up among those of the notices. Every shingle lies in two windows and is the
+minimum of either with a chance of two in three, so even a notice of one shingle is
+missed in only one of 3^16, or 43 million, places; longer notices have more windows. Where
 one is found, the words around it are compared with the whole notice. All of this
 happens within the row that holds the document; only matches are shuffled.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SHINGLE_WORDS, WINDOW_SHINGLES, STRIDE, MINIMA = 5, 4, 2, 16
+SHINGLE_WORDS, WINDOW_SHINGLES, MINIMA = 5, 2, 16
 CONTAINMENT = 0.8
 
 #: Notices as they stand in files and pages, by the license that they name.
@@ -36,21 +36,21 @@ def _words(text: Column) -> Column:
 
 def _shingle(words: Column, at: Column) -> Column:
     """Hash of the shingle that begins at a position; null if it isn't whole."""
-    return F.when(at + SHINGLE_WORDS <= F.size(words), F.xxhash64(*[F.get(words, at + i) for i in range(SHINGLE_WORDS)]))
+    return F.when((at >= 0) & (at + SHINGLE_WORDS <= F.size(words)), F.xxhash64(*[F.get(words, at + i) for i in range(SHINGLE_WORDS)]))
 
 
-def _windows(texts: DataFrame, stride: int) -> DataFrame:
+def _windows(texts: DataFrame) -> DataFrame:
     """``at`` and, row by row, every ``minimum`` of every window, beside the row's other columns.
 
     The expressions are kept short so that they are compiled.
     """
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)), F.lit(stride))
+    starts = F.sequence(F.lit(1 - WINDOW_SHINGLES), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)))
     names = [f"shingle_{i}" for i in range(WINDOW_SHINGLES)]
-    whole = [F.col(names[0]), *[F.coalesce(name, names[0]) for name in names[1:]]]
+    whole = [F.coalesce(name, *names) for name in names]
     minima = [F.least(*[F.xxhash64(name, F.lit(i)) for name in names]) for i in range(MINIMA)]
     return (texts.withColumn("at", F.explode(starts))
             .select("*", *[_shingle(F.col("words"), F.col("at") + i).alias(name) for i, name in enumerate(names)])
-            .where(F.col(names[0]).isNotNull()).withColumns(dict(zip(names, whole)))
+            .where(F.coalesce(*names).isNotNull()).withColumns(dict(zip(names, whole)))
             .withColumn("minimum", F.explode(F.array(*minima))).drop(*names))
 
 
@@ -74,9 +74,9 @@ def license_notices(documents: DataFrame, notices: dict[str, str] = NOTICES, con
     known = spark.createDataFrame(list(notices.items()), "license string, notice string").select(
         "license", _words(F.col("notice")).alias("words"))
     known = known.withColumn("shingles", F.array_distinct(_shingles(F.col("words")))).withColumn("length", F.size("words"))
-    keys = _windows(known.select("license", "length", "words"), 1).select("minimum", "license", "length").distinct()
+    keys = _windows(known.select("license", "length", "words")).select("minimum", "license", "length").distinct()
     begin = F.greatest(F.col("at") - F.col("length"), F.lit(0))
-    found = (_windows(documents.select("doc_id", _words(F.col("text")).alias("words")), STRIDE)
+    found = (_windows(documents.select("doc_id", _words(F.col("text")).alias("words")))
              .join(F.broadcast(keys), "minimum").select("doc_id", "license", begin.alias("begin"),
                                                         F.slice("words", begin + 1, 3 * F.col("length")).alias("near")).distinct())
     compared = found.join(F.broadcast(known.select("license", "shingles")), "license").withColumn("near", _shingles(F.col("near")))
