@@ -41,9 +41,15 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources come near their target weights."""
-    taken = mix(docs).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    """Repeat or leave out documents so that sources come near their target weights.
+
+    Rows are told apart by a number of their own, as ids may be null or repeated. It is
+    stored with them, so that it stays the same when they are read again.
+    """
+    checkpoint_root(spark)
+    numbered = docs.withColumn("__row", F.monotonically_increasing_id()).checkpoint()
+    taken = mix(numbered, carried=("__row",)).where("copies > 0").select("__row", "copies")
+    return (numbered.join(taken, "__row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 

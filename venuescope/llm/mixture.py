@@ -48,18 +48,19 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_co
             .select("source", "source_size", "target"))
 
 
-def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 0) -> DataFrame:
+def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 0,
+        carried: tuple[str, ...] = ()) -> DataFrame:
     """How many copies of each row of ``documents(doc_id, source, text)`` the mix takes.
 
     Returns ``doc_id``, ``size`` (words of the text, 0 if null), ``source_size``, ``target``,
-    ``copies`` and ``taken`` (words with repeats). The same rows give the same mix,
+    ``copies``, ``taken`` (words with repeats), and the columns named in ``carried``. The same rows give the same mix,
     in whatever order they are stored. Repeated rows are sampled one by one. A
-    source without any word has target 0 and is left out. Other columns are
-    ignored, and an empty table gives an empty result.
+    source without any word has target 0 and is left out. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     checkpoint_root(documents.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    laid_out = (documents.select("doc_id", "source", size.alias("size"))
+    laid_out = (documents.select("doc_id", "source", size.alias("size"), *carried)
                 .repartitionByRange("source", "size", "doc_id").sortWithinPartitions("source", "size", "doc_id")
                 .withColumn("at", F.monotonically_increasing_id()).checkpoint())
     # The id counts from 0 within a partition and has the partition's number in its upper bits.
@@ -86,7 +87,7 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: i
     best = planned.groupBy("of_source").agg(F.array_min(F.array(*missed))["col2"].alias("offset"))
     chosen = plan.join(best.withColumnRenamed("of_source", "s"), F.col("of_source").eqNullSafe(F.col("s")))
     return (with_plan(chosen).withColumn("copies", _copies(F.col("offset")))
-            .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *carried))
 
 
 def _copies(offset: Column) -> Column:
