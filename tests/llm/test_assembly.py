@@ -75,6 +75,20 @@ def test_license_notices_at_the_start_of_texts(spark):
     assert license_notices(rows.toDF("doc_id", "text")).count() == 4000
 
 
+def test_license_texts_and_file_headers(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+           "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    texts = {"MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+                    "documentation files (the \"Software\"), to deal in the Software without restriction",
+             "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+                    "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+             "GPL-2.0": gnu.format("General Public License", 2), "GPL-3.0": gnu.format("General Public License", 3),
+             "LGPL-2.1": gnu.format("Lesser General Public License", 2.1), "LGPL-3.0": gnu.format("Lesser General Public License", 3),
+             "AGPL-3.0": gnu.format("Affero General Public License", 3)}
+    found = license_notices(spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string"))
+    assert sorted((r["doc_id"], r["license"]) for r in found.collect()) == list(enumerate(texts))
+
+
 def test_url_verdicts(spark):
     bad, good = "http://bad.test/", "https://good.test/"  # made up for the test
     rows = [(1, bad + "a", None), (2, good + "ok/a", ""), (3, "http://FAN.test/x?y", f'<a href="{bad}">x</a>'), (4, None, None),

@@ -17,15 +17,26 @@ from pyspark.sql import functions as F
 SHINGLE_WORDS, WINDOW_SHINGLES, MINIMA = 5, 2, 16
 CONTAINMENT = 0.8
 
-#: Notices as they stand in files and pages, by the license that they name.
+_GNU = "under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License"
+
+#: Notices as they stand in files and pages, and openings of license texts, by the license that they name.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "Licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "AGPL-3.0": (_GNU.format("Affero General Public License", "3"),
+                 "GNU Affero General Public License Version 3, 19 November 2007"),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"),
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
+    "CC-BY-4.0": ("Licensed under a Creative Commons Attribution 4.0 International License",),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0",),
+    "GPL-2.0": (_GNU.format("General Public License", "2"), "GNU General Public License Version 2, June 1991"),
+    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3",
+                _GNU.format("General Public License", "3"), "GNU General Public License Version 3, 29 June"),
+    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",),
+    "LGPL-2.1": (_GNU.format("Lesser General Public License", "2.1"), "GNU Lesser General Public License Version 2.1, February 1999"),
+    "LGPL-3.0": (_GNU.format("Lesser General Public License", "3"), "GNU Lesser General Public License Version 3, 29 June"),
+    "MIT": ("Released under the MIT License",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+                "Mozilla Public License Version 2.0 1. Definitions"),
 }
 
 
@@ -59,7 +70,8 @@ def _shingles(words: Column) -> Column:
                        lambda i: F.xxhash64(F.slice(words, i + 1, SHINGLE_WORDS)))
 
 
-def license_notices(documents: DataFrame, notices: dict[str, str] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
+def license_notices(documents: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES,
+                    containment: float = CONTAINMENT) -> DataFrame:
     """The notices that rows of ``documents(doc_id, text)`` contain.
 
     A notice is found where at least ``containment`` of its five-word shingles lie within
@@ -71,15 +83,15 @@ def license_notices(documents: DataFrame, notices: dict[str, str] = NOTICES, con
     a list for people to maintain, so their hashes are broadcast.
     """
     spark = documents.sparkSession
-    known = spark.createDataFrame(list(notices.items()), "license string, notice string").select(
-        "license", _words(F.col("notice")).alias("words"))
+    known = spark.createDataFrame([(name, text) for name, texts in notices.items() for text in texts], "license string, notice string").select(
+        "license", "notice", _words(F.col("notice")).alias("words"))
     known = known.withColumn("shingles", F.array_distinct(_shingles(F.col("words")))).withColumn("length", F.size("words"))
-    keys = _windows(known.select("license", "length", "words")).select("minimum", "license", "length").distinct()
+    keys = _windows(known.select("notice", "length", "words")).select("minimum", "notice", "length").distinct()
     begin = F.greatest(F.col("at") - F.col("length"), F.lit(0))
     found = (_windows(documents.select("doc_id", _words(F.col("text")).alias("words")))
-             .join(F.broadcast(keys), "minimum").select("doc_id", "license", begin.alias("begin"),
+             .join(F.broadcast(keys), "minimum").select("doc_id", "notice", begin.alias("begin"),
                                                         F.slice("words", begin + 1, 3 * F.col("length")).alias("near")).distinct())
-    compared = found.join(F.broadcast(known.select("license", "shingles")), "license").withColumn("near", _shingles(F.col("near")))
+    compared = found.join(F.broadcast(known.select("notice", "license", "shingles")), "notice").withColumn("near", _shingles(F.col("near")))
     shared = F.size(F.array_intersect("shingles", "near")) / F.size("shingles")
     place = F.greatest(F.array_position("near", F.get("shingles", 0)) - 1, F.lit(0))
     return (compared.select("doc_id", "license", shared.alias("containment"), (F.col("begin") + place).alias("first_word"))
