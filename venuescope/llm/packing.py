@@ -9,25 +9,18 @@ documents that it reads.
 
 from __future__ import annotations
 
-import json
-import re
-import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from venuescope.llm.text import slices
+from venuescope.llm.tokens import Encoder
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
-#: Byte-level tokenizers always split a text between a letter and a space that another letter follows.
-_BETWEEN_WORDS = re.compile("(?<=[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F])(?= [A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F])")
-#: Parts of a text whose ids are remembered, and the longest of them in characters.
-REMEMBERED, LONGEST_REMEMBERED = 1_000_000, 40
 _COLUMNS = "doc_id long, start long, length long, doc_tokens long, tokens binary"
 
 
@@ -37,39 +30,6 @@ def cut_lengths(n: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
     return [longest] * (n // longest) + [1 << i for i in reversed(range(rest.bit_length())) if rest >> i & 1]
 
 
-class Encoder(dict):
-    """The ids that a tokenizer file gives to texts, as little-endian unsigned 32-bit numbers.
-
-    A text is encoded word by word where that can't change its ids, and the ids of
-    short parts are remembered. A word of plain letters goes straight to the
-    tokenizer's model, in whose vocabulary U+0120 stands for a space.
-    """
-
-    def __init__(self, path: str) -> None:
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        with open(path, encoding="utf-8") as file:
-            stored = json.load(file)
-        splits = stored["pre_tokenizer"] or {}
-        self.by_word = (splits.get("type") == "ByteLevel" and splits.get("use_regex", True) and not splits["add_prefix_space"]
-                        and not stored["normalizer"] and not stored["truncation"] and not stored["padding"]
-                        and not any(" " in t["content"] or t["content"].isalpha() or t["lstrip"] or t["rstrip"] or t["single_word"] for t in stored["added_tokens"]))
-
-    def __missing__(self, part: str) -> bytes:
-        if self.by_word and part.isascii() and part.removeprefix(" ").isalpha():
-            found = [token.id for token in self.model.tokenize(part.replace(" ", "\u0120"))]
-        else:
-            found = self.tokenizer.encode(part, add_special_tokens=False).ids
-        ids = struct.pack(f"<{len(found)}I", *found)
-        if len(part) <= LONGEST_REMEMBERED and len(self) < REMEMBERED:
-            self[part] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join([self[part] for part in _BETWEEN_WORDS.split(text)]) if self.by_word else self[text]
-
-
 def pack(documents: DataFrame, tokenizer_path: str, longest: int = SEQUENCE_TOKENS, end: int = END_OF_TEXT) -> DataFrame:
     """Cut every row of ``documents(doc_id, text)`` into sequences of at most ``longest`` tokens.
 
@@ -86,8 +46,10 @@ def pack(documents: DataFrame, tokenizer_path: str, longest: int = SEQUENCE_TOKE
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
 
+    remembered = documents.sparkSession.sparkContext.broadcast({})
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, last = Encoder(tokenizer_path), np.array([end], "<u4").tobytes()
+        encoder, last = Encoder(tokenizer_path, remembered.value), np.array([end], "<u4").tobytes()
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
