@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuescope.llm import language, licenses, lm_scoring, mixture, near_dedup, packing, quality_sampling, url_trust, vector_search
+from venuescope.llm import alignment, language, licenses, lm_scoring, mixture, near_dedup, packing, quality_sampling, url_trust, vector_search
 from venuescope.llm import exact_dedup as exact
 from venuescope.llm.membership import rows_in
 
@@ -84,3 +84,13 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def target_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's cross-entropy difference against those labelled as good."""
     return lm_scoring.cross_entropy_difference(_table(spark, source_dir, "documents"), _good_texts(spark, source_dir))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a digest of the groups."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align(_table(spark, source_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                              os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2("groups", 256))
+    return alignment.with_support(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
