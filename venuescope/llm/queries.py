@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuescope.llm import alignment, language, licenses, lm_scoring, mixture, near_dedup, packing, quality_sampling, url_trust, vector_search
+from venuescope.llm import alignment, language, licenses, lm_scoring, mixture, near_dedup, packing, quality_rules, quality_sampling, url_trust, vector_search
 from venuescope.llm import exact_dedup as exact
 from venuescope.llm.membership import rows_in
 
@@ -94,3 +94,9 @@ def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2("groups", 256))
     return alignment.with_support(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents to keep for their quality, by counts and by a model of labelled documents."""
+    documents = _table(spark, source_dir, "documents")
+    return quality_rules.judge(documents, quality_rules.train(documents, _table(spark, source_dir, "labels")))

@@ -45,10 +45,11 @@ def _pieces(raw: bytes) -> Iterator[bytes]:
         start = end
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str | None], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in order, and the offsets at which each text's words begin.
 
     The offsets have one entry more than there are texts. A null text has no words.
+    Without ``lower``, A-Z stay as they are.
     """
     parts, counts, words = [], np.zeros(len(texts), np.int64), []
 
@@ -62,7 +63,8 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     for i, text in enumerate(texts):
         if not text:
             continue
-        for piece in _pieces(text.encode("utf-8", "surrogatepass").lower()):
+        raw = text.encode("utf-8", "surrogatepass")
+        for piece in _pieces(raw.lower() if lower else raw):
             found = piece.split()
             counts[i] += len(found)
             words += found
