@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import re
 import struct
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from venuescope.llm.stored import stored
 from venuescope.llm.text import slices
 from venuescope.llm.tokens import LONGEST_REMEMBERED, Encoder
-from venuescope.storage import checkpoint_root
 
 #: Pairs with at least one in this many of all documents' distinct links have their counts broadcast.
 FREQUENT_LINK = 1 << 20
@@ -236,10 +235,7 @@ def with_support(aligned: DataFrame) -> DataFrame:
     ``count_sum`` adds up that number over all links of a row, and ``n_best`` counts the links that no other
     link of their A token surpasses; ties count. The lists of links are left out.
     """
-    spark = aligned.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/alignment-{uuid.uuid4().hex}"
-    aligned.withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
-    stored = spark.read.parquet(path)
+    rows = stored(aligned.withColumn("row", F.monotonically_increasing_id()), "alignment")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,7 +243,7 @@ def with_support(aligned: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(n, pa.int64())], ["link", "documents"])
 
     lists = ["link_a", "link_b", "link_times"]
-    counts = (stored.select(lists).mapInArrow(count, "link long, documents long")
+    counts = (rows.select(lists).mapInArrow(count, "link long, documents long")
               .groupBy("link").agg(F.sum("documents").alias("documents")).checkpoint())
     total = counts.agg(F.sum("documents")).first()[0] or 0
     most = counts.groupBy(F.shiftright("link", 32).alias("a")).agg(F.max("documents").alias("most")).toArrow()
@@ -255,7 +251,7 @@ def with_support(aligned: DataFrame) -> DataFrame:
     best = np.zeros(max([0, *most.column("a").to_pylist()]) + 1, np.int64)
     best[most.column("a").to_numpy()] = most.column("most").to_numpy()
     order = np.argsort(frequent.column("link").to_numpy())
-    known = spark.sparkContext.broadcast((best, *(frequent.column(c).to_numpy()[order] for c in ("link", "documents"))))
+    known = aligned.sparkSession.sparkContext.broadcast((best, *(frequent.column(c).to_numpy()[order] for c in ("link", "documents"))))
 
     def frequent_counts(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many documents hold each link, 0 where that isn't broadcast, and the most of any link of its A token."""
@@ -280,9 +276,9 @@ def with_support(aligned: DataFrame) -> DataFrame:
             rows = np.repeat(batch.column("row").to_numpy(), np.diff(offsets))
             yield pa.RecordBatch.from_arrays([pa.array(x[rare]) for x in (links, rows, times, most)], ["link", "row", "times", "most"])
 
-    sums = stored.select("row", *lists).mapInArrow(score, "row long, n_best long, count_sum long")
-    rare = stored.select("row", *lists).mapInArrow(others, "link long, row long, times long, most long").join(counts, "link")
+    sums = rows.select("row", *lists).mapInArrow(score, "row long, n_best long, count_sum long")
+    rare = rows.select("row", *lists).mapInArrow(others, "link long, row long, times long, most long").join(counts, "link")
     reached = F.when(F.col("documents") == F.col("most"), F.col("times")).otherwise(0)
     sums = (sums.unionByName(rare.select("row", reached.alias("n_best"), (F.col("times") * F.col("documents")).alias("count_sum")))
             .groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum")))
-    return stored.drop(*lists).join(sums, "row").drop("row")
+    return rows.drop(*lists).join(sums, "row").drop("row")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuescope.llm import alignment, language, licenses, lm_scoring, mixture, near_dedup, packing, quality_rules, quality_sampling, url_trust, vector_search
+from venuescope.llm import alignment, language, licenses, lm_scoring, mixture, near_dedup, packing, quality_rules, quality_sampling, url_trust, vector_search, whitening
 from venuescope.llm import exact_dedup as exact
 from venuescope.llm.membership import rows_in
 
@@ -100,3 +100,12 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which documents to keep for their quality, by counts and by a model of labelled documents."""
     documents = _table(spark, source_dir, "documents")
     return quality_rules.judge(documents, quality_rules.train(documents, _table(spark, source_dir, "labels")))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main components of every vector, scaled to vary alike: a row for each vector and component."""
+    rows = whitening.whiten(whitening.whole_numbers(_table(spark, source_dir, "embeddings")))
+    # A deviation that a long can't hold is null.
+    return (rows.select("vec_id", "n", F.expr("try_cast(deviation AS long)").alias("deviation"), "identity_error",
+                        F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "found"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "found.whitened", "found.explained", "identity_error"))

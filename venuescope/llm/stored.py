@@ -1,0 +1,16 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from venuescope.storage import checkpoint_root
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to a new folder below the checkpoint folder and read them back, so that they are computed only once."""
+    path = f"{checkpoint_root(rows.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
