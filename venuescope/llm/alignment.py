@@ -34,8 +34,8 @@ LARGE_GROUP = 1 << 16
 #: A worker forgets the parts of texts that it has met once there are more than these.
 REMEMBERED_PARTS = 400_000
 _SLICE_BYTES = 1 << 20
-#: Single spaces, and whether a text has any other spaces.
-_SPACES, _SPACE_RUN = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"\s | \s|^ | $")
+#: Single spaces, and white space other than spaces and line ends.
+_SPACES, _OTHER_SPACE = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"[^\S \n]")
 _ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
             "link_a array<int>, link_b array<int>, link_times array<int>")
 
@@ -75,6 +75,13 @@ def group_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.n
     return tuple(np.delete(np.arange(len(view)), inside) for view, inside in ((view_a, inside_a), (view_b, inside_b)))
 
 
+def _parts(text: str) -> list[str]:
+    """The text cut at every space that stands between two characters which aren't white space."""
+    if ("  " in text or " \n" in text or "\n " in text or text[0] == " " or text[-1] == " " or _OTHER_SPACE.search(text)):
+        return _SPACES.split(text)
+    return text.split(" ")
+
+
 @dataclass(frozen=True)
 class Tokens:
     """The ids of several texts in order, and the offsets at which each text's begin."""
@@ -92,7 +99,8 @@ class Aligner:
 
     def __init__(self, byte_path: str, piece_path: str) -> None:
         self.encoder = Encoder(byte_path, {}, plain_names=True)
-        self.memory: dict[str, tuple[bytes, bytes]] = {}
+        self.known_a: dict[str, bytes] = {}
+        self.known_b: dict[str, bytes] = {}
         self.pieces = SentencePieceProcessor(model_file=piece_path)
         self.bytes_a, self.bytes_b = self._bytes_a(), self._bytes_b()
         self.lengths_a, self.lengths_b = (np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b))
@@ -122,21 +130,20 @@ class Aligner:
         Neither tokenizer has a token that goes on after a single space, so texts are cut there and the
         ids of each part are remembered.
         """
-        cut = [[] if not text else _SPACES.split(text) if _SPACE_RUN.search(text) else text.split(" ") for text in texts]
-        passing = self._learn(list(set().union(*cut) - self.memory.keys()))
+        cut = [_parts(text) if text else [] for text in texts]
+        passing = self._learn(list(set().union(*cut) - self.known_a.keys()))
         found = [[], []]
         for text, parts in zip(texts, cut):
-            ids = [self.memory[part] for part in parts]
-            both = [np.frombuffer(b"".join([x[side] for x in ids]), "<u4") for side in (0, 1)]
+            both = [np.frombuffer(b"".join(map(known.__getitem__, parts)), "<u4") for known in (self.known_a, self.known_b)]
             if text and int(self.lengths_a[both[0]].sum()) != len(text.encode()) + 1:
                 both = [x[:0] for x in both]
             for side in (0, 1):
                 found[side].append(both[side])
         for part in passing:
-            del self.memory[part]
-        if len(self.memory) > REMEMBERED_PARTS:
-            self.memory.clear()
-            self.encoder.memory.clear()
+            del self.known_a[part], self.known_b[part]
+        if len(self.known_a) > REMEMBERED_PARTS:
+            for memory in (self.known_a, self.known_b, self.encoder.memory):
+                memory.clear()
         return tuple(Tokens(np.concatenate(x).astype(np.int64), np.cumsum([0, *map(len, x)])) for x in found)
 
     def _learn(self, parts: list[str]) -> list[str]:
@@ -144,9 +151,10 @@ class Aligner:
         for part, b in zip(parts, self.pieces.encode(parts, num_threads=1)):
             spaced = " " + part
             a, want = self.encoder.encode(spaced), spaced.encode()
+            # A tokenizer that encodes bytes piece by piece spells everything.
             spelt = (b"".join(map(self.bytes_b.__getitem__, b)) == want
-                     and b"".join(map(self.bytes_a.__getitem__, memoryview(a).cast("I"))) == want)
-            self.memory[part] = (a, struct.pack(f"<{len(b)}I", *b)) if spelt else (b"", b"")
+                     and (self.encoder.by_piece or b"".join(map(self.bytes_a.__getitem__, memoryview(a).cast("I"))) == want))
+            self.known_a[part], self.known_b[part] = (a, struct.pack(f"<{len(b)}I", *b)) if spelt else (b"", b"")
         return [part for part in parts if len(part) > LONGEST_REMEMBERED]
 
     def align(self, batch: pa.RecordBatch) -> pa.RecordBatch:

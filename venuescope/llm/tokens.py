@@ -54,7 +54,9 @@ class Encoder:
     def _new(self, piece: str, whole_piece: bool) -> bytes:
         """The ids of a piece not met before; ``whole_piece`` says that the tokenizer wouldn't split it further."""
         if whole_piece:
-            ids = self._packed([token.id for token in self.model.tokenize(self.letters.normalize_str(piece))])
+            # Printable ASCII stands for itself in the vocabulary, but for the space, which is U+0120.
+            spelt = piece.replace(" ", "\u0120") if piece.isascii() and piece.isprintable() else self.letters.normalize_str(piece)
+            ids = self._packed([token.id for token in self.model.tokenize(spelt)])
         else:
             ids = self._packed(self.tokenizer.encode(piece, add_special_tokens=False).ids)
         if len(piece) <= LONGEST_REMEMBERED and len(self.memory) < REMEMBERED:
