@@ -30,7 +30,7 @@ from venuescope.storage import checkpoint_root
 #: The weight of the word's overall share against the words seen after its predecessor.
 BACKOFF = 20.0
 #: Words of text that a bucket holds on average.
-BUCKET_WORDS = 1 << 21
+BUCKET_WORDS = 1 << 19
 #: Words and pairs are frequent from one in this many words of either model's texts.
 FREQUENT_WORD, FREQUENT_PAIR = 1 << 12, 1 << 16
 #: Stands before the first word of every text.
