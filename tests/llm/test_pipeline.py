@@ -16,7 +16,21 @@ def test_null_and_repeated_ids_pass_all_stages(spark, scratch_dir):
         stage(spark, docs, scratch_dir).write.parquet(f"{scratch_dir}/{i}")
         docs = spark.read.parquet(f"{scratch_dir}/{i}")
     whole = Counter(r["doc_id"] for r in docs.where("start = 0").collect())
-    assert whole == Counter(r[0] for r in rows)
+    # Of the ten equal rows one stays.
+    assert whole == Counter(r[0] for r in rows[:41])
+
+
+def test_texts_under_one_id_and_columns_named_like_internal_ones(spark, scratch_dir):
+    texts = [prose(1, 60), prose(2, 60), prose(1, 60), prose(2, 60) + " end", prose(3, 60)]
+    rows = [(7 if i < 4 else 8, t, "xx", "a", "kept", i, i, i) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, copy string, copies int, row int, count int")
+    for i, (_, stage) in enumerate(STAGES[:-1]):
+        columns = docs.columns
+        stage(spark, docs, scratch_dir).write.parquet(f"{scratch_dir}/{i}")
+        docs = spark.read.parquet(f"{scratch_dir}/{i}")
+        assert docs.columns == columns
+    assert sorted((r["doc_id"], r["text"][:200], r["copy"]) for r in docs.collect()) == sorted(
+        (d, t[:200], "kept") for d, t in ((7, texts[0]), (7, texts[1]), (8, texts[4])))
 
 
 def test_mixed_rows_have_the_copies_of_the_mix(spark):
