@@ -112,3 +112,16 @@ def test_vector_search_equals_brute_force(spark):
         want |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
     assert {tuple(r) for r in top_k(table, table.where("vec_id % 100 = 0")).collect()} == want
     assert top_k(table.limit(0), table).count() == 0
+
+
+def test_vector_search_keeps_large_vectors_and_exact_scores(spark):
+    draw = np.random.default_rng(1)
+    vectors = {i: draw.choice([0.25, 10_000.0, -20_000.0, 3e5 + i / 8], 6).tolist() for i in range(60)}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    whole = {i: [int(1024 * c // 1) for c in v] for i, v in vectors.items()}
+    want = set()
+    for q in range(0, 60, 20):
+        best = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:10]
+        want |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
+    assert max(score for *_, score in want) > 1 << 53
+    assert {tuple(r) for r in top_k(table, table.where("vec_id % 20 = 0")).collect()} == want

@@ -21,8 +21,6 @@ SCALE = 1024
 BLOCK_VECTORS = 256
 SHELF_BLOCKS = 32
 PACKED_QUERIES = 256
-#: Scaled components beyond this could overflow a score.
-LARGEST = 1 << 24
 
 
 def _packed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -32,14 +30,14 @@ def _packed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     def row(rows: list) -> pa.RecordBatch:
         ids, vectors = np.array([r[0] for r in rows], np.int64), np.stack([r[1] for r in rows])
         return pa.RecordBatch.from_arrays([pa.array([vectors.shape[1]]), pa.array([ids.tobytes()]),
-                                           pa.array([vectors.astype(np.int32).tobytes()])], ["dims", "ids", "vectors"])
+                                           pa.array([vectors.tobytes()])], ["dims", "ids", "vectors"])
 
     for batch in batches:
         for vec_id, values in zip(batch.column("vec_id").to_pylist(), batch.column("embedding")):
             if vec_id is None or not values.is_valid or values.values.null_count or not len(values.values):
                 continue
             vector = np.floor(SCALE * values.values.to_numpy().astype(np.float64))
-            if not (np.abs(vector) <= LARGEST).all():
+            if not np.isfinite(vector).all():
                 continue
             rows = waiting.setdefault(len(vector), [])
             rows.append((vec_id, vector))
@@ -56,7 +54,7 @@ def top_of_shelf(query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.
                  low: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and scores of the query's ``k`` best vectors; ``high`` and ``low`` bound the components of each block."""
     bounds = high @ np.maximum(query, 0) + low @ np.minimum(query, 0)
-    best_ids, best = np.empty(0, np.int64), np.empty(0)
+    best_ids, best = np.empty(0, np.int64), np.empty(0, vectors.dtype)
     for block in np.argsort(-bounds, kind="stable"):
         if len(best) == k and bounds[block] < best[-1]:
             break
@@ -75,10 +73,13 @@ def _searched(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBa
     for batch in batches:
         for row in batch.to_pylist():
             ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-            # Sums of such products are whole numbers below 2 to the 53rd for up to 32 components at the largest size.
-            exact = np.int64 if row["dims"] * LARGEST ** 2 >= 1 << 53 and _large(row) else np.float64
-            vectors = np.frombuffer(row["vectors"], np.int32).reshape(-1, row["dims"]).astype(exact)
-            queries = np.frombuffer(row["queries"], np.int32).reshape(-1, row["dims"]).astype(exact)
+            vectors, queries = (np.frombuffer(row[name]).reshape(-1, row["dims"]) for name in ("vectors", "queries"))
+            # Doubles hold whole numbers exactly up to 2 to the 53rd.
+            largest = row["dims"] * np.abs(vectors).max(initial=0) * np.abs(queries).max(initial=0)
+            if largest >= 1 << 63:
+                raise OverflowError("these vectors are too long for their scores to fit 64 bits")
+            if largest >= 1 << 53:
+                vectors, queries = vectors.astype(np.int64), queries.astype(np.int64)
             begins = np.arange(0, len(ids), BLOCK_VECTORS)
             high, low = np.maximum.reduceat(vectors, begins), np.minimum.reduceat(vectors, begins)
             found = [top_of_shelf(q, v, ids, vectors, high, low, k) for q, v in zip(query_ids.tolist(), queries)]
@@ -87,11 +88,6 @@ def _searched(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBa
                 pa.array(np.concatenate([f[1] for f in found]).astype(np.int64))], ["query_id", "vec_id", "score"])
 
 
-def _large(row: dict) -> bool:
-    most = [int(np.abs(np.frombuffer(row[name], np.int32)).max(initial=0)) for name in ("vectors", "queries")]
-    return row["dims"] * most[0] * most[1] >= 1 << 53
-
-
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` rows of ``vectors(vec_id, embedding)`` with the highest scores for every row of ``queries``, a like table.
 
@@ -99,8 +95,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     product of these whole numbers. Returns ``query_id``, ``rank`` from 1, ``vec_id``
     and ``score``; ties go to the smaller vec_id. A query isn't matched with its own
     vec_id, and gets fewer rows if there are fewer vectors. Vectors that are null or
-    empty, or hold a null, a non-finite component or one beyond 16,384, take no
-    part; vectors of different lengths aren't compared. Repeated rows of
+    empty, or hold a null or a non-finite component, take no part; vectors of
+    different lengths aren't compared. If scores might not fit 64 bits, the search fails. Repeated rows of
     ``vectors`` are ranked one by one. Other columns are ignored, and an empty
     table gives an empty result.
     """
@@ -110,7 +106,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     packs = (queries.select("vec_id", "embedding").repartitionByRange("vec_id")
              .mapInArrow(lambda b: _packed(b, PACKED_QUERIES), layout)
              .toDF("query_dims", "query_ids", "queries"))
-    found = (shelves.crossJoin(packs).where("dims = query_dims").drop("query_dims")
+    # Every shelf meets all queries. They are dealt to tasks by shelf, with a copy of the queries for each group of shelves.
+    groups = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = shelves.withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups)))
+    copies = packs.withColumn("of_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    found = (dealt.join(copies, (F.col("group") == F.col("of_group")) & (F.col("dims") == F.col("query_dims")))
+             .select("dims", "ids", "vectors", "query_ids", "queries")
              .mapInArrow(lambda b: _searched(b, k), "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
