@@ -27,6 +27,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Positions that a task numbers or compares with their predecessors at once.
+PAGE_ROWS = 1000
+
 _BUCKET = "__pos_bucket"
 _LOCAL = "__pos_local"
 _COUNT = "__pos_count"
@@ -83,6 +86,26 @@ def position_within(
     return joined.select(*out)
 
 
+def with_previous(
+    df: DataFrame,
+    group: str,
+    position: str,
+    previous: dict[str, str],
+) -> DataFrame:
+    """Add values of the row before: ``previous`` names for each new column the column it repeats.
+
+    ``position`` counts a group's rows from 1 without a gap. Rows are sent to tasks in
+    pages of ``PAGE_ROWS`` positions, and the last row of a page also goes to
+    the next one, so no task holds a whole group and no row is looked up.
+    """
+    page = F.floor((F.col(position) - 1) / F.lit(PAGE_ROWS))
+    pages = F.when(F.col(position) % PAGE_ROWS == 0, F.array(page, page + 1)).otherwise(F.array(page))
+    window = Window.partitionBy(group, _BUCKET).orderBy(position)
+    return (df.withColumn(_BUCKET, F.explode(pages))
+            .withColumns({new: F.lag(old).over(window) for new, old in previous.items()})
+            .where(F.col(_BUCKET) == page).drop(_BUCKET))
+
+
 def day_bucket(ts) -> Column:
     """Bucket for an ascending time order with NULLs first: days since the epoch."""
     c = F.col(ts) if isinstance(ts, str) else ts

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from venuescope.functions.geo import geohash
 from venuescope.operators.checkins import enriched_checkins
 from venuescope.operators.ratings import pair_ratings, profile_users
+from venuescope.storage import checkpoint_root
 
 PAGE_SIZE = 1000
 
@@ -168,9 +169,11 @@ def user_profiles(users: DataFrame, venues: DataFrame, checkins: DataFrame, rati
     friend id list (NULL when the user lists nobody) is carried by page 0 only,
     so it is never copied; ``chks`` holds that page of the rated history.
     """
-    rollup = checkins_rollup(checkins, venues, ratings)
-    hist = checkin_history(checkins, venues, ratings, page_size)
-    return assemble_profiles(profile_users(users, checkins), rollup, friend_sets(socialgraph), hist, page_size)
+    checkpoint_root(checkins.sparkSession)
+    # Statistics and histories read the same rated check-ins, so these are stored.
+    rated = rated_checkins(checkins, venues, ratings).checkpoint()
+    return assemble_profiles(profile_users(users, checkins), rollup_from_rated(rated), friend_sets(socialgraph),
+                             paged_history(rated, page_size), page_size)
 
 
 def assemble_profiles(active: DataFrame, rollup: DataFrame, friends: DataFrame, history: DataFrame,
@@ -220,9 +223,10 @@ def linked_profiles(users: DataFrame, venues: DataFrame, checkins: DataFrame, ra
     ``friends_profile`` (friend user_id, edge, page, chks). A profile without
     profile friends has no bundle rows.
     """
-    prof = user_profiles(users, venues, checkins, ratings, socialgraph, page_size)
-    bundles = friend_bundles(users, venues, checkins, ratings, socialgraph, page_size)
-    return link_profiles(prof, bundles)
+    # Stored, as the histories of friends are those of their own profiles.
+    prof = user_profiles(users, venues, checkins, ratings, socialgraph, page_size).checkpoint()
+    return link_profiles(prof, bundle_friend_histories(
+        prof.where(F.col("page") == 0).select("id"), socialgraph, prof.select(F.col("id").alias("user_id"), "page", "chks")))
 
 
 def link_profiles(profiles: DataFrame, bundles: DataFrame) -> DataFrame:

@@ -422,6 +422,26 @@ WITH edges AS (
 SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY common_friends DESC, suggested_id) AS INTEGER) AS rank FROM common
 """
 
+VENUE_TRANSITIONS = (
+    "WITH once AS (SELECT DISTINCT id, user_id, venue_id, " + parsed_time("created_at") + " AS t FROM checkins), "
+    "steps AS (SELECT user_id, lag(venue_id) OVER (PARTITION BY user_id ORDER BY t, id) AS from_venue_id, "
+    "venue_id AS to_venue_id FROM once WHERE user_id IS NOT NULL AND venue_id IS NOT NULL AND t IS NOT NULL), "
+    "pairs AS (SELECT from_venue_id, to_venue_id, count(*) AS moves, count(DISTINCT user_id) AS movers "
+    "FROM steps WHERE from_venue_id <> to_venue_id GROUP BY from_venue_id, to_venue_id) "
+    "SELECT from_venue_id, to_venue_id, moves, movers, moves / sum(moves) OVER (PARTITION BY from_venue_id) AS share, "
+    "row_number() OVER (PARTITION BY from_venue_id ORDER BY moves DESC, to_venue_id) AS rank FROM pairs"
+)
+
+NEW_USER_RECOMMENDATIONS = (
+    "WITH seen AS (SELECT venue_id, count(DISTINCT user_id) AS visitors FROM checkins WHERE user_id IS NOT NULL GROUP BY venue_id), "
+    "best AS (SELECT * FROM (SELECT v.id AS venue_id, " + cell("v.latitude", "v.longitude") + " AS gh4, visitors, "
+    "row_number() OVER (PARTITION BY " + cell("v.latitude", "v.longitude") + " ORDER BY visitors DESC, v.id) AS rank "
+    "FROM venues v JOIN seen ON seen.venue_id = v.id WHERE " + point_bits("v.latitude", "v.longitude") + " IS NOT NULL) WHERE rank <= 10), "
+    "new AS (SELECT id AS user_id, " + cell("latitude", "longitude") + " AS gh4 FROM users "
+    "WHERE " + point_bits("latitude", "longitude") + " IS NOT NULL AND id NOT IN (SELECT user_id FROM checkins WHERE user_id IS NOT NULL)) "
+    "SELECT new.user_id, best.venue_id, gh4, best.visitors, best.rank FROM new JOIN best USING (gh4)"
+)
+
 REFERENCE_SQL = {
     "pair_ratings": PAIR_RATINGS,
     "friend_sets": FRIEND_SETS,
@@ -470,5 +490,7 @@ REFERENCE_SQL = {
     "travel_distance": TRAVEL_DISTANCE,
     "train_test_split": TRAIN_TEST_SPLIT,
     "rating_rmse": RATING_RMSE,
+    "venue_transitions": VENUE_TRANSITIONS,
+    "new_user_recommendations": NEW_USER_RECOMMENDATIONS,
     "nearby_by_mean_rating": NEARBY_BY_MEAN_RATING,
 }

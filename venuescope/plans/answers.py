@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuescope.operators import checkins as chk
 from venuescope.operators import profiles as prof
-from venuescope.operators import ranking, scoring, suggestions, trajectory, validation
+from venuescope.operators import movements, ranking, scoring, suggestions, trajectory, validation
 from venuescope.operators import ratings as rat
 from venuescope.recommender import nearby
 from venuescope.sources.tables import conform, read_sources
@@ -247,6 +247,17 @@ def friend_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
     return suggestions.friend_suggestions(s.users, s.socialgraph)
 
 
+# Venues by where people go.
+
+def venue_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return movements.venue_transitions(_src(spark, source_dir).checkins)
+
+
+def new_user_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return movements.new_user_recommendations(s.users, s.venues, s.checkins)
+
+
 # Demonstration cohorts: the ten most active and the ten best-connected users.
 
 def _active_cohort(s) -> DataFrame:
@@ -407,16 +418,22 @@ def etl_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_etl(_src(spark, source_dir), _root(spark, source_dir))
 
 
-def _train(spark: SparkSession, source_dir: str):
-    """Store interactions, run the training job on them; return (model path, metrics)."""
-    from venuescope.plans.training import run_training
+def _stored_interactions(spark: SparkSession, source_dir: str) -> str:
+    """Store the rating matrix; return its path."""
     from venuescope.sources.snapshots import dataset_path, write_dataset
 
     s = _src(spark, source_dir)
-    root = _root(spark, source_dir)
-    path = dataset_path(root, "interactions")
+    path = dataset_path(_root(spark, source_dir), "interactions")
     write_dataset(rat.interactions(s.checkins, s.venues, s.ratings), path)
-    model_path = root + "/model/als"
+    return path
+
+
+def _train(spark: SparkSession, source_dir: str):
+    """Store interactions, run the training job on them; return (model path, metrics)."""
+    from venuescope.plans.training import run_training
+
+    path = _stored_interactions(spark, source_dir)
+    model_path = _root(spark, source_dir) + "/model/als"
     return model_path, run_training(spark, path, model_path, overwrite=True)
 
 
@@ -424,6 +441,14 @@ def training_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return _train(spark, source_dir)[1]
 
 
+def tuned_training_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare the whole grid of settings, train with the best one and save the model."""
+    from venuescope.plans.training import run_tuned_training
+
+    return run_tuned_training(spark, _stored_interactions(spark, source_dir),
+                              _root(spark, source_dir) + "/model/tuned", overwrite=True)
+
+
 def serving_job(spark: SparkSession, source_dir: str) -> DataFrame:
     from venuescope.plans.etl import run_etl
     from venuescope.plans.serving import run_serving
