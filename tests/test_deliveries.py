@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from venuescope.recommender.backtest import backtest
 from venuescope.schemas import CHECKINS
 from venuescope.sources.snapshots import read_dataset, write_dataset
 from venuescope.sources.tables import read_sources
+from venuescope.streaming import activity
 from venuescope.streaming.activity import read_activity_counts, start_activity_counts
 from venuescope.streaming.intake import read_intake, start_intake
 
@@ -52,6 +54,16 @@ def test_intake_takes_every_checkin_once(spark, scratch_dir):
     assert counts == {1: (5, 1), 9: (4, 1), None: (2, 0)}
 
 
+def test_streamed_counts_are_compacted(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(activity, "BATCHES_PER_GENERATION", 2)
+    for i in range(9):
+        spark.createDataFrame([_checkin(i, i % 3, 7), _checkin(100 + i, 5, i)], CHECKINS).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+    start_activity_counts(spark, f"{scratch_dir}/in", f"{scratch_dir}/counts", f"{scratch_dir}/state").awaitTermination()
+    counts = {r["user_id"]: (r["total_chk"], r["distinct_chk"]) for r in read_activity_counts(spark, f"{scratch_dir}/counts").collect()}
+    assert counts == {0: (3, 1), 1: (3, 1), 2: (3, 1), 5: (9, 9)}
+    assert len([name for name in os.listdir(f"{scratch_dir}/counts") if name.startswith("generation")]) == 2
+
+
 def test_backtest_of_a_small_town(spark):
     """User 1 returns to venue 7, user 2 goes where user 1 has been, user 3 somewhere new."""
     users = spark.createDataFrame([(i, 0.0, 0.0) for i in (1, 2, 3)], "id long, latitude double, longitude double")

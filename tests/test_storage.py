@@ -14,7 +14,7 @@ from venuescope.plans.serving import run_serving
 from venuescope.plans.training import run_training
 from venuescope.sources.snapshots import dataset_path, land_snapshots, read_dataset, read_snapshots, write_dataset
 from venuescope.sources.tables import conform, read_sources
-from venuescope.storage import data_root
+from venuescope.storage import data_root, remove_own_folder
 
 
 def test_snapshots_are_replaced_not_appended(spark, scratch_dir):
@@ -78,3 +78,16 @@ def test_views_hold_stored_tables(spark):
     assert counts["social_graph_rollup"] == src.socialgraph.select("first_user_id").distinct().count()
     plan = spark.table("profiles")._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "Aggregate" not in plan
+
+
+def test_rewritten_datasets_keep_two_versions(spark, scratch_dir):
+    path = f"{scratch_dir}/numbers"
+    for n in range(5):
+        write_dataset(spark.range(n), path)
+    assert read_dataset(spark, path).count() == 4
+    assert len([name for name in os.listdir(path) if name != "versions"]) == 2
+
+
+def test_folders_of_others_are_not_removed(spark, scratch_dir):
+    remove_own_folder(spark, scratch_dir)
+    assert os.path.isdir(scratch_dir)

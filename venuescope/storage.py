@@ -15,6 +15,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up for local sessions that lack one."""
@@ -31,6 +33,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def own_folder(spark: SparkSession, path: str) -> str:
+    """Note that this process is about to make a folder, so that ``remove_own_folder`` may remove it.
+
+    A folder that exists already is another's.
+    """
+    folder, system = _on_storage(spark, path)
+    if not system.exists(folder):
+        _own_folders.add(path)
+    return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process made; any other is left alone."""
+    if path in _own_folders:
+        folder, system = _on_storage(spark, path)
+        system.delete(folder, True)
+        _own_folders.remove(path)
+
+
+def _on_storage(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def data_root(spark: SparkSession, source_dir: str) -> str:
     """A stable folder for the outputs derived from one input folder, which may be an address such as ``s3a://...``."""
     has_scheme = ":" in source_dir.partition("/")[0]
