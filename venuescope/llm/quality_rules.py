@@ -28,6 +28,8 @@ FEATURES = 1 << 15
 #: Labelled rows that the model is fitted to, on average; if there are more, a hash of doc_id chooses. One in four calibrates.
 LABELLED_ROWS = 10_000
 CALIBRATING = 4
+#: Rows that one task of the fit holds; few tasks send few gradients.
+ROWS_PER_TASK = 2_500
 #: Texts with fewer words fail, and so do those of whose words more than this share lie in repeated runs of three.
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 #: Texts that are less likely to be good are dropped.
@@ -137,7 +139,7 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) ->
 
     size = 3 * FEATURES
     vector = F.udf(lambda places, shares: Vectors.sparse(size, places, shares), VectorUDT())
-    fitted = (labelled.where("NOT calibrates").select("text", "label").mapInArrow(vectors, "label double, places array<int>, shares array<double>")
+    fitted = (labelled.where("NOT calibrates").select("text", "label").repartition(-(-rows // ROWS_PER_TASK)).mapInArrow(vectors, "label double, places array<int>, shares array<double>")
               .select("label", vector("places", "shares").alias("features"))).persist()
     try:
         if fitted.select("label").distinct().count() < 2:
