@@ -5,8 +5,8 @@ hash occurs, with partial counts before the shuffle, and puts the repeated
 ones into a Bloom filter of fixed size. The second asks the filter about every
 document: one that misses it is certainly unique and passes straight through,
 and only the others are shuffled and grouped by their full digest. A group is
-only ever reduced to its size and smallest id, so it may hold any share of
-the table.
+only ever reduced to its size and smallest id, and rows of large groups learn
+those where they are, so a group may hold any share of the table.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuescope.llm.frequent import join_counted
 from venuescope.llm.membership import FILTER_BITS, bloom_filter, mark_possible
 from venuescope.storage import checkpoint_root
 
@@ -37,8 +38,8 @@ def exact_duplicates(documents: DataFrame, filter_bits: int = FILTER_BITS) -> Da
     unique = marked.where("NOT possible").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")
-    possible = marked.where("possible")
+    possible = marked.where("possible").select("doc_id", "text_sha256").checkpoint()
     groups = possible.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    grouped = possible.join(groups, "text_sha256").select(
+    grouped = join_counted(possible, groups, "text_sha256", "group_size").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
     return unique.unionByName(grouped)
