@@ -13,7 +13,7 @@ from tests.conftest import data_dir
 from venuescope.llm import queries
 from venuescope.llm.language import identify, train
 from venuescope.llm.lm_scoring import cross_entropy_difference
-from venuescope.llm.quality_sampling import keep_largest, resample
+from venuescope.llm.quality_sampling import FEATURES, hashed_words, keep_largest, log_weights, resample
 
 
 def test_languages_of_held_out_documents(spark):
@@ -76,6 +76,41 @@ def test_likeness_counts_every_word_and_pair(spark):
     assert Counter(r["doc_id"] for r in found) == Counter(r[0] for r in rows)
 
 
+def test_sample_of_repeated_rows_and_null_ids(spark):
+    rows = [(1, "the same words")] * 100 + [(None, "other words")] * 101
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    for part in (documents, documents.where("doc_id = 1"), documents.where("doc_id IS NULL")):
+        drawn = resample(part, part, share=0.5)
+        assert drawn.count() == part.count() and drawn.where("kept").count() == round(part.count() / 2)
+
+
+def test_importance_weights_equal_brute_force(spark):
+    texts = ["red fish swims", "blue fish swims fast", "stone", "red stone red", "", None, "RED\tfish"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    target = documents.where("doc_id < 2")
+
+    def features(text):
+        words = (text or "").lower().split()
+        return [*words, *zip(words, words[1:]), *[(w, None) for w in words[-1:]]]
+
+    def model(some):
+        counts = Counter(slot(f) for t in some for f in features(t))
+        return lambda f: math.log((counts[slot(f)] + 1) / (sum(counts.values()) + FEATURES))
+
+    found, offsets = hashed_words(texts)
+    slots = {}
+    for text, start in zip(texts, offsets.tolist()):
+        words = (text or "").lower().split()
+        for i, word in enumerate(words):
+            slots[word] = found[start + 2 * i]
+            slots[word, words[i + 1] if i + 1 < len(words) else None] = found[start + 2 * i + 1]
+    slot = slots.__getitem__
+    wanted, general = model(texts[:2]), model(texts)
+    want = [sum(wanted(f) - general(f) for f in features(t)) for t in texts]
+    weights = {r["doc_id"]: r["log_weight"] for r in log_weights(documents, target).collect()}
+    assert [weights[i] for i in range(len(texts))] == pytest.approx(want, abs=1e-4)
+
+
 def test_keep_largest_breaks_ties_by_id(spark):
     rows = spark.range(30_000).select(F.col("id").alias("doc_id"), (F.col("id") % 3).cast("double").alias("key"))
     kept = keep_largest(rows, "key", 10_500).where("kept")

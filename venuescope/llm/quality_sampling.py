@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuescope.llm.counts import feature_counts, log_shares, sums_by_text
@@ -21,8 +21,6 @@ from venuescope.llm.text import chained, slices, word_hashes
 from venuescope.storage import checkpoint_root
 
 FEATURES = 1 << 14
-#: So many rows are ranked at once when the last row to keep is looked for.
-SMALL_INTERVAL = 10_000
 
 
 def hashed_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -57,8 +55,8 @@ def resample(documents: DataFrame, target: DataFrame, share: float, seed: int =
     """Draw ``share`` of the rows of ``documents(doc_id, text)``, those like ``target(text)`` preferred.
 
     Returns every row's ``doc_id``, ``log_weight``, ``draw_key`` and whether it was
-    ``kept``. Exactly the ``round(share * rows)`` largest keys are kept; ties go to
-    the smaller doc_id. Null texts and texts without words weigh the same as
+    ``kept``. Exactly the ``round(share * rows)`` largest keys are kept, among repeated
+    rows too; ties go to the smaller doc_id. Null texts and texts without words weigh the same as
     an average text (log weight 0). Rows that share a doc_id get the same noise.
     With an empty target all rows weigh by the raw model alone. Other columns
     are ignored, and an empty table gives an empty result.
@@ -70,28 +68,23 @@ def resample(documents: DataFrame, target: DataFrame, share: float, seed: int =
 
 
 def keep_largest(rows: DataFrame, key: str, k: int) -> DataFrame:
-    """Add ``kept``: true for the ``k`` rows with the largest non-null ``key``, ties to the smaller doc_id.
+    """Add ``kept``: true for exactly the ``k`` rows with the largest ``key``, or for all if there are fewer.
 
-    The place of the k-th row is narrowed down by counting rows in 1,024 intervals
-    of the key, again and again, so the table is neither sorted nor gathered. Only
-    the rows of the last, small interval are ranked.
+    Ties go to the smaller doc_id, then to any row. Null keys and null ids come last.
+    Rows are sorted across the cluster, and equal ones may lie in several parts. Only
+    the sizes of the parts are collected, to find the part and the row where the k-th lies.
     """
-    value = F.col(key)
-    low, high, inside = rows.agg(F.min(key), F.max(key), F.count(key)).first()
-    if not inside or k <= 0:
-        return rows.withColumn("kept", F.lit(False))
-    left = min(k, inside)
-    while inside > SMALL_INTERVAL and low < low + (high - low) / 1024:
-        part = F.least(F.floor((value - low) / ((high - low) / 1024)), F.lit(1023))
-        counts = (rows.where(value.between(low, high)).groupBy(part.alias("part"))
-                  .agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("low"), F.max(key).alias("high"))
-                  .orderBy(F.desc("part")).collect())
-        for _, inside, low, high in counts:
-            if left <= inside:
-                break
-            left -= inside
-    place = F.row_number().over(Window.orderBy(value.desc(), "doc_id"))
-    last_key, last_id = (rows.where(value.between(low, high)).select(key, "doc_id", place.alias("place"))
-                         .where(F.col("place") <= left).orderBy(F.desc("place")).select(key, "doc_id").first())
-    chosen = (value > last_key) | ((value == last_key) & (F.col("doc_id") <= F.lit(last_id)))
-    return rows.withColumn("kept", F.coalesce(chosen, F.lit(False)))
+    place = "place"
+    while place in rows.columns:
+        place += "_"
+    order = F.col(key).desc_nulls_last(), F.col("doc_id").asc_nulls_last(), F.col(place)
+    placed = (rows.withColumn(place, F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn(place, F.monotonically_increasing_id()).checkpoint())
+    # The id counts from 0 within a part and has the part's number in its upper bits.
+    end = 0
+    for part, size in placed.groupBy(F.shiftright(place, 33).alias("part")).count().orderBy("part").collect():
+        end = (part << 33) + min(k, size)
+        k -= min(k, size)
+        if not k:
+            break
+    return placed.withColumn("kept", F.col(place) < end).drop(place)
