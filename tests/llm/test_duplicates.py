@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 from tests.conftest import data_dir
+from tests.llm.conftest import prose
 from venuescope.llm.exact_dedup import exact_duplicates
 from venuescope.llm.membership import rows_in, rows_not_in
 from venuescope.llm.near_dedup import near_duplicates
@@ -65,3 +66,20 @@ def test_membership_is_exact_with_a_full_filter(spark):
     rows, keys = spark.range(5000).toDF("k"), spark.range(0, 5000, 3).toDF("k")
     assert rows_in(rows, keys, "k", bits=1 << 15).count() == keys.count()
     assert rows_not_in(rows, keys, "k", bits=1 << 15).count() == 5000 - keys.count()
+
+
+def test_groups_of_any_size_learn_their_first_document(spark):
+    rows = spark.range(6000).selectExpr("id AS doc_id", "if(id % 3 = 1, 'the same', concat('pair ', id div 4)) AS text", "1 AS group_size")
+    groups = {}
+    for i, text in _texts(rows).items():
+        groups.setdefault(text, []).append(i)
+    want = {(i, g[0], len(g)) for g in map(sorted, groups.values()) for i in g}
+    found = exact_duplicates(rows).select("doc_id", "keep_id", "group_size").collect()
+    assert len(found) == 6000 and {tuple(r) for r in found} == want
+
+
+def test_near_duplicates_of_short_texts(spark):
+    # Each pair shares four of five shingles.
+    rows = [(2 * i + j, prose(i, 8) + " end" * j) for i in range(1500) for j in range(2)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=80)
+    assert found.where("component_id <> doc_id - doc_id % 2").count() == 0

@@ -7,8 +7,9 @@
 3. *Candidates.* Representatives that share a band are linked to one member of
    that band, drawn anew for each band. Packed bits are compared by bit counts;
    links of clearly different sets go. What remains connected is a family: two
-   documents similar enough to be linked share about a dozen of the 36 bands, so
-   the chance that they end in different families is about one in a million.
+   documents similar enough to be linked share about a dozen bands, so hardly any
+   such pair ends in different families. The wanted similarity decides how many
+   minima make a band.
 4. *Confirmation.* Only families have their texts shuffled. They are cut into
    blocks of bounded size, and every pair of blocks of one family meets in one
    task. There, packed bits select the pairs to compare, whole shingle sets
@@ -35,11 +36,15 @@ from venuescope.llm.text import chained, shingle_sets, slices
 from venuescope.storage import checkpoint_root
 
 SHINGLE_WORDS = 5
-HASHES, ROWS, BANDS = 256, 7, 36
+HASHES = 256
+#: The chance at most that two documents just similar enough share no band.
+MISSED = 5e-6
 #: Shingles that a block of a family holds on average; a longer document has a block to itself.
 BLOCK_SHINGLES = 1 << 17
 #: Estimates this far below the wanted similarity, over five standard errors, are certain to be false.
 MARGIN = 0.14
+#: Sets with fewer shingles than the first number get the second as their margin, as estimates of small sets vary more.
+SMALL_SET, SMALL_SET_MARGIN = 64, 0.3
 #: Families hold together documents of at least this estimated similarity to a band's drawn member.
 FAMILY_SIMILARITY = 0.5
 
@@ -62,7 +67,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     gives an empty result.
     """
     checkpoint_root(documents.sparkSession)
-    sketches = documents.select("doc_id", "text").mapInArrow(_sketches, _SKETCH).checkpoint()
+    rows = minima_per_band(percent)
+    sketches = documents.select("doc_id", "text").mapInArrow(lambda batches: _sketches(batches, rows), _SKETCH).checkpoint()
     sets = sketches.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     distinct = sketches.where("n_shingles > 0").join(sets, ["set_key", "doc_id"], "left_semi")
     members = _blocks(distinct, _families(distinct)).checkpoint()
@@ -79,6 +85,12 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         "doc_id", "n_shingles", F.col("of_set").alias("component_id"), F.col("doc_id").eqNullSafe(F.col("of_set")).alias("kept"))
 
 
+def minima_per_band(percent: int) -> int:
+    """The most minima that a band can be made of, if pairs of this similarity are to share one."""
+    similarity = percent / 100
+    return max([r for r in range(1, HASHES) if (1 - similarity ** r) ** (HASHES // r) <= MISSED], default=1)
+
+
 def minhash(sets: list[np.ndarray]) -> np.ndarray:
     """The minima of non-empty sets under ``HASHES`` hash functions, a column for each set."""
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
@@ -91,15 +103,16 @@ def minhash(sets: list[np.ndarray]) -> np.ndarray:
     return minima
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch], per_band: int) -> Iterator[pa.RecordBatch]:
+    n_bands = HASHES // per_band
     for batch in slices(batches):
         sets = shingle_sets(batch.column("text").to_pylist(), SHINGLE_WORDS)
         filled = [i for i, s in enumerate(sets) if len(s)]
-        bands, bits = np.zeros((len(sets), BANDS), np.int64), np.zeros((len(sets), HASHES // 32), np.int64)
+        bands, bits = np.zeros((len(sets), n_bands), np.int64), np.zeros((len(sets), HASHES // 32), np.int64)
         if filled:
             minima = minhash([sets[i] for i in filled])
-            for band in range(BANDS):
-                rows = minima[band * ROWS:(band + 1) * ROWS].astype(np.uint64)
+            for band in range(n_bands):
+                rows = minima[band * per_band:(band + 1) * per_band].astype(np.uint64)
                 bands[filled, band] = chained([np.full(len(filled), band, np.uint64), *rows]).view(np.int64)
             low = np.concatenate([minima & 1, minima >> 1 & 1]).astype(np.uint8)
             bits[filled] = np.ascontiguousarray(np.packbits(low, axis=0).T).view(np.int64)
@@ -177,11 +190,11 @@ def _links(rows: list[tuple], cell: tuple | None, percent: int) -> list[tuple[in
     own, bits = np.array([r[0] for r in rows]), np.stack([r[2] for r in rows])
     sizes, half = np.array([len(r[3]) for r in rows]), HASHES // 64
     group, links = np.arange(len(rows)), []
-    most_different = (1 - percent / 100 + MARGIN) * HASHES * 0.75
+    most_different = (1 - percent / 100 + np.where(sizes < SMALL_SET, SMALL_SET_MARGIN, MARGIN)) * HASHES * 0.75
     for i in range(len(rows) - 1):
         differ = bits[i + 1:] ^ bits[i]
         n_differ = np.bitwise_count(differ[:, :half] | differ[:, half:]).sum(axis=1, dtype=np.int64)
-        likely = n_differ <= most_different
+        likely = n_differ <= np.maximum(most_different[i + 1:], most_different[i])
         likely &= 100 * np.minimum(sizes[i + 1:], sizes[i]) >= percent * np.maximum(sizes[i + 1:], sizes[i])
         if cell[1] != cell[2]:
             likely &= own[i + 1:] != own[i]
