@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -100,6 +103,41 @@ def test_url_verdicts(spark):
                      6: ("good.test", "/b", None, "allow"), 7: ("", "", None, "allow")}
 
 
+def test_rules_judge_their_own_domain_only(spark):
+    rows = [(1, "http://bad.blogs.test/", None), (2, "http://good.blogs.test/", None), (3, "http://blogs.test/", None)]
+    found = judge(spark.createDataFrame(rows, "page_id long, url string, html string"), [("bad.blogs.test/", "block")])
+    assert {r["page_id"]: r["verdict"] for r in found.collect()} == {1: "block", 2: "allow", 3: "allow"}
+
+
+def test_trust_and_distrust_equal_brute_force(spark):
+    draw = random.Random(4)
+    # A chain of 30 hosts to the blocked one, and links at random, all made up for the test.
+    links = [(i, i + 1) for i in range(30)] + [(draw.randrange(31, 60), draw.randrange(60)) for _ in range(80)]
+    links = [(a, b) for a, b in links if a != b]
+    rows = [(i, f"http://h{a}.test/", f'<a href="http://H{b}.test/x">') for i, (a, b) in enumerate(links)] + [(-1, "http://h30.test/", "")]
+    rules = [("h30.test/", "block"), ("h40.test/", "allow"), ("h50.test/", "allow")]
+    pages = Counter(int(url[8:-6]) for _, url, _ in rows)
+
+    def scores(seeds, links):
+        out, start = Counter(a for a, _ in links), {h: n / sum(seeds.values()) for h, n in seeds.items()}
+        found = Counter()
+        for _ in range(300):
+            moved = Counter({h: 0.15 * s for h, s in start.items()})
+            for a, b in links:
+                moved[b] += 0.85 * found[a] / out[a]
+            found = moved
+        return found
+
+    trust = scores({h: pages[h] for h in (40, 50) if pages[h]}, links)
+    distrust = scores({30: pages[30]}, [(b, a) for a, b in links])
+    assert distrust[0] > 0
+    for r in judge(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect():
+        host = int(r["host"][1:-5])
+        assert (r["trust"], r["distrust"]) == (pytest.approx(trust[host], abs=3e-6), pytest.approx(distrust[host], abs=3e-6))
+        if not r["rule"] and abs(trust[host] - distrust[host]) > 1e-5:
+            assert r["verdict"] == ("block" if distrust[host] > trust[host] else "allow")
+
+
 def test_vector_search_equals_brute_force(spark):
     draw = np.random.default_rng(0)
     vectors = {i: draw.normal(size=8).astype(np.float32) for i in range(700)}

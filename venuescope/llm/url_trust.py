@@ -13,10 +13,12 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuescope.llm.frequent import join_counted
 from venuescope.storage import checkpoint_root
 
 DAMPING = 0.85
-ROUNDS = 12
+#: Trust and distrust are spread until so little is added to the scores of all hosts together.
+TOLERANCE = 1e-6
 #: Rounds whose plans run as one job; more make the plan long, fewer cost a job each.
 ROUNDS_PER_JOB = 4
 _LINK = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -37,41 +39,38 @@ def _domains(host: Column) -> Column:
 
 
 def _links(pages: DataFrame) -> DataFrame:
-    """``source`` and ``target`` hosts and the number of links: those in the pages, and one between a host and its domain.
+    """``source`` and ``target`` hosts and ``n``, the number of links from one to the other in ``pages(host, html)``."""
+    return (pages.select("host", F.explode(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINK), F.lit(1))).alias("t"))
+            .select(F.col("host").alias("source"), F.translate("t", string.ascii_uppercase, string.ascii_lowercase).alias("target"))
+            .where("source <> '' AND source <> target").groupBy("source", "target").agg(F.count(F.lit(1)).alias("n")).checkpoint())
 
-    The pages are read once; what follows works on pairs of hosts.
-    """
-    written = (pages.select("host", F.explode(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINK), F.lit(1))).alias("t"))
-               .select(F.col("host").alias("source"), F.translate("t", string.ascii_uppercase, string.ascii_lowercase).alias("target"))
-               .groupBy("source", "target").agg(F.count(F.lit(1)).alias("n")).checkpoint())
-    above = F.get(_domains(F.col("source")), 1)
-    hosts = pages.select(F.col("host").alias("source")).unionByName(written.select(F.col("target").alias("source"))).distinct()
-    sites = hosts.withColumn("target", above).where("contains(target, '.')").withColumn("n", F.lit(1).cast("long"))
-    both = sites.unionByName(sites.select(F.col("target").alias("source"), F.col("source").alias("target"), "n"))
-    return (written.unionByName(both).where("source <> '' AND target <> '' AND source <> target")
-            .groupBy("source", "target").agg(F.sum("n").alias("n")).checkpoint())
-
-
-def spread(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+
+def spread(seeds: DataFrame, links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank of ``seeds(kind, host, seed)`` over ``links(kind, source, target, n)``, for each kind apart.
 
-    Returns ``kind``, ``host`` and ``score``. The seeds of a kind start with 1 in all.
+    Returns ``kind``, ``host`` and ``score``. The scores of a kind add up to 1 at most, less what
+    ends at hosts without links. They only ever grow, by a fixed factor less each round, so
+    once a job adds less than ``tolerance`` to all of them, no more than about that is missing.
     """
     out = links.groupBy("kind", "source").agg(F.sum("n").alias("all_n"))
     shares = links.join(out, ["kind", "source"]).select("kind", "source", "target", (F.col("n") / F.col("all_n")).alias("share")).checkpoint()
     total = seeds.groupBy("kind").agg(F.sum("seed").alias("total"))
-    start = seeds.join(total, "kind").select("kind", "host", (F.col("seed") / F.col("total")).alias("score")).checkpoint()
-    scores = start
-    for done in range(1, rounds + 1):
-        moved = (scores.withColumnRenamed("host", "source").join(shares, ["kind", "source"])
-                 .select("kind", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score")))
-        scores = (moved.unionByName(start.withColumn("score", (1 - DAMPING) * F.col("score")))
-                  .groupBy("kind", "host").agg(F.sum("score").alias("score")))
-        if done % ROUNDS_PER_JOB == 0 or done == rounds:
-            scores = scores.checkpoint()
+    start = seeds.join(total, "kind").select("kind", "host", ((1 - DAMPING) * F.col("seed") / F.col("total")).alias("score")).checkpoint()
+    scores, before, now = start, 0.0, _sum(start)
+    while now - before > tolerance:
+        for _ in range(ROUNDS_PER_JOB):
+            moved = (scores.withColumnRenamed("host", "source").join(shares, ["kind", "source"])
+                     .select("kind", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score")))
+            scores = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = scores.checkpoint()
+        before, now = now, _sum(scores)
     return scores
 
 
+def _sum(scores: DataFrame) -> float:
+    return scores.agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
+
+
 def judge(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     """Give every row of ``pages(page_id, url, html)`` a verdict, ``allow`` or ``block``.
 
@@ -86,7 +85,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     spark = pages.sparkSession
     checkpoint_root(spark)
     host, path = host_and_path(F.col("url"))
-    split = pages.select("page_id", host.alias("host"), path.alias("path"), "html")
+    split = pages.select("page_id", host.alias("host"), path.alias("path")).checkpoint()
     table = spark.createDataFrame([(rule.partition("/")[0], "/" + rule.partition("/")[2], rule, verdict) for rule, verdict in rules],
                                   "domain string, start string, rule string, verdict string")
     # The rules that may fit a host, longest first. One row per host, so they are joined before they meet the pages.
@@ -94,7 +93,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     fitting = (hosts.select("host", F.explode(_domains(F.col("host"))).alias("domain")).join(table, "domain").groupBy("host")
                .agg(F.sort_array(F.collect_list(F.struct(F.length("rule").alias("size"), "start", "rule", "verdict")), False).alias("rules")))
     fits = F.filter("rules", lambda r: F.col("path").startswith(r["start"]))
-    ruled = (split.drop("html").join(fitting, "host", "left").withColumn("fit", F.get(fits, 0))
+    ruled = (join_counted(split, hosts.join(fitting, "host", "left"), "host", "pages").withColumn("fit", F.get(fits, 0))
              .select("page_id", "host", "path", F.col("fit.rule").alias("rule"), F.col("fit.verdict").alias("ruled")).checkpoint())
 
     counted = ruled.groupBy("host").agg(*[F.count_if(F.col("ruled") == v).alias(v) for v in ("allow", "block")],
@@ -102,12 +101,12 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     distrusted = F.col("block") * 2 > F.col("pages")
     kind = F.when(distrusted, "distrust").when(F.col("allow") > 0, "trust")
     seeds = counted.select(kind.alias("kind"), "host", F.when(distrusted, F.col("block")).otherwise(F.col("allow")).alias("seed")).where("kind IS NOT NULL AND host <> ''")
-    links = _links(split)
+    links = _links(pages.select(host.alias("host"), "html"))
     graph = links.withColumn("kind", F.lit("trust")).unionByName(
         links.select(F.col("target").alias("source"), F.col("source").alias("target"), "n", F.lit("distrust").alias("kind")))
     scores = (spread(seeds, graph).groupBy("host").agg(*[
         F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")]))
     of_host = F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")
-    return ruled.join(scores, "host", "left").select(
+    return join_counted(ruled, counted.select("host", "pages").join(scores, "host", "left"), "host", "pages").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", of_host).alias("verdict"),
         F.coalesce("trust", F.lit(0.0)).alias("trust"), F.coalesce("distrust", F.lit(0.0)).alias("distrust"))
