@@ -91,6 +91,18 @@ def test_profiles(src):
     assert [c["checkin_seq"] for c in rows[2]["chks"]] == [1, 2, 3, 4, 5]
 
 
+def test_profiles_page_long_friend_lists(spark, src):
+    friends = [(1, i) for i in (*range(7, 0, -1), 20_000, 20_000, None)] + [(2, None)]
+    graph = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(friends)], "id long, first_user_id long, second_user_id long")
+    args = src.users, src.venues, src.checkins, src.ratings
+    rows = prof.user_profiles(*args, graph, page_size=3).where("id < 3").collect()
+    pages = {(r["id"], r["page"]): (r["friends"], len(r["chks"] or [])) for r in rows}
+    assert len(rows) == len(pages)
+    assert pages == {(1, 0): ([1, 2, 3], 3), (1, 1): ([4, 5, 6], 0), (1, 2): ([7, 20_000], 0), (2, 0): ([], 3), (2, 1): (None, 2)}
+    once, paged = (prof.flatten_history(prof.linked_profiles(*args, graph, page_size=n)) for n in (1000, 3))
+    assert once.count() == paged.count() > 0 and once.exceptAll(paged).isEmpty()
+
+
 def test_linked_profiles_repeat_duplicate_edges(src):
     linked = prof.linked_profiles(src.users, src.venues, src.checkins, src.ratings, src.socialgraph)
     flat = prof.flatten_history(linked)

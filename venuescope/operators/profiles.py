@@ -5,7 +5,7 @@ check-ins: one row per (user, page), the page being ``(checkin_seq - 1) div
 PAGE_SIZE``. Concatenating a user's pages in page order gives the whole history
 in timeline order. No row, group or array therefore grows with the activity of
 one user, while ordinary users (fewer than ``PAGE_SIZE`` check-ins) get exactly
-one page, the shape of a one-row profile.
+one page, the shape of a one-row profile. Friend lists of profiles are paged alike.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from venuescope.functions.geo import geohash
 from venuescope.operators.checkins import enriched_checkins
+from venuescope.operators.ordering import position_within
 from venuescope.operators.ratings import pair_ratings, profile_users
 from venuescope.storage import checkpoint_root
 
@@ -27,6 +28,9 @@ HISTORY_FIELDS = [
     "created_at", "rating", "total_chk", "total_venue_chk", "dst",
 ]
 
+# Friends whose ids lie in the same range of this length are numbered together.
+ID_RANGE = 4096
+
 # Percentile levels of the activity statistics.
 MEDIAN, P95 = 0.5, 0.95
 APPROX_ACCURACY = 10000
@@ -44,6 +48,22 @@ def friend_sets(socialgraph: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("second_user_id")).alias("friends"))
 
 
+def friend_pages(socialgraph: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The lists of ``friend_sets`` in pages of at most ``page_size`` ids: first_user_id, page, friends.
+
+    Ids ascend within a page and from page to page. Ids are numbered before they
+    are collected, so no task gathers a whole list.
+    """
+    edges = socialgraph.select("first_user_id", "second_user_id").distinct()
+    numbered = position_within(edges.where("second_user_id IS NOT NULL"), ["first_user_id"], [F.col("second_user_id")],
+                               "position", F.floor(F.col("second_user_id") / ID_RANGE))
+    # A row without a friend gives its user a page, though nothing to put there.
+    nobody = edges.where("second_user_id IS NULL").withColumn("position", F.lit(1))
+    page = F.floor((F.col("position") - 1) / page_size).cast("int")
+    return (numbered.unionByName(nobody).groupBy("first_user_id", page.alias("page"))
+            .agg(F.sort_array(F.collect_list("second_user_id")).alias("friends")))
+
+
 def rated_checkins(checkins: DataFrame, venues: DataFrame, ratings: DataFrame) -> DataFrame:
     """Enriched check-ins with the pair rating (NULL if unrated or an id is NULL)."""
     agg = enriched_checkins(checkins, venues)
@@ -164,29 +184,28 @@ def user_profiles(users: DataFrame, venues: DataFrame, checkins: DataFrame, rati
                   socialgraph: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Nested profiles of known users with check-ins (``profiles``).
 
-    One row per (profile user, history page). Every row carries the home
-    position and cell, the flat statistics and the number of pages; the
-    friend id list (NULL when the user lists nobody) is carried by page 0 only,
-    so it is never copied; ``chks`` holds that page of the rated history.
+    One row per (profile user, page). Every row carries the home position and
+    cell, the flat statistics and ``pages``, the number of history pages. ``chks``
+    holds that page of the rated history and ``friends`` that page of the friend
+    ids; either is NULL where it has no such page, as ``friends`` is throughout
+    when the user lists nobody.
     """
     checkpoint_root(checkins.sparkSession)
     # Statistics and histories read the same rated check-ins, so these are stored.
     rated = rated_checkins(checkins, venues, ratings).checkpoint()
-    return assemble_profiles(profile_users(users, checkins), rollup_from_rated(rated), friend_sets(socialgraph),
+    return assemble_profiles(profile_users(users, checkins), rollup_from_rated(rated), friend_pages(socialgraph, page_size),
                              paged_history(rated, page_size), page_size)
 
 
 def assemble_profiles(active: DataFrame, rollup: DataFrame, friends: DataFrame, history: DataFrame,
                       page_size: int = PAGE_SIZE) -> DataFrame:
-    """Join profile users, their statistics, friend sets and history pages into profile rows."""
+    """Join profile users, their statistics, friend pages and history pages into profile rows."""
     base = active.select("id", "u_latitude", "u_longitude")
     base = base.withColumn("u_gh4", geohash("u_latitude", "u_longitude", 4))
     prof = base.join(rollup, base["id"] == rollup["user_id"], "inner").drop("user_id")
-    prof = prof.join(friends, prof["id"] == friends["first_user_id"], "left").drop("first_user_id")
     prof = prof.withColumn("pages", F.ceil(F.col("total_chk") / F.lit(page_size)).cast("int"))
-    j = prof.join(history, prof["id"] == history["user_id"], "inner").drop("user_id")
-    j = j.withColumn("friends", F.when(F.col("page") == 0, F.col("friends")))
-    return j.select(*PROFILE_COLUMNS)
+    contents = history.join(friends.withColumnRenamed("first_user_id", "user_id"), ["user_id", "page"], "full")
+    return prof.join(contents, prof["id"] == contents["user_id"]).select(*PROFILE_COLUMNS)
 
 
 def friend_bundles(users: DataFrame, venues: DataFrame, checkins: DataFrame, ratings: DataFrame,
@@ -209,7 +228,7 @@ def bundle_friend_histories(profile_ids: DataFrame, socialgraph: DataFrame, hist
     e = e.groupBy("first_user_id", "second_user_id").agg(F.count(F.lit(1)).alias("copies"))
     e = e.select(F.col("first_user_id").alias("user_id"), F.col("second_user_id").alias("friend_id"),
                  F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("edge"))
-    hist = history.select(F.col("user_id").alias("friend_id"), "page", "chks")
+    hist = history.where("chks IS NOT NULL").select(F.col("user_id").alias("friend_id"), "page", "chks")
     return e.join(hist, "friend_id").select("user_id", "edge", "friend_id", "page", "chks")
 
 
