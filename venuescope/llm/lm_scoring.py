@@ -8,7 +8,8 @@ under the background model: the lower, the more it resembles the target.
 
 No step holds a whole model. Words are dealt to buckets of bounded size, so that all
 occurrences of a word meet in one task, each with its predecessor and its document.
-That task counts the word and its pairs and returns what they add to each document.
+That task counts the word and its pairs and returns what they add to each document,
+packed into one row for each slice of the corpus; each slice then adds up its rows.
 Words that make up a large share of the text are dealt by pair instead, and pairs that
 do are scored where they are read. There can only be a fixed number of either, so
 their counts are broadcast.
@@ -21,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,7 @@ _SLICE_BYTES, _SLICE_ROWS = 1 << 23, 1 << 15
 _NAMES = ["row", "doc_id", "n_words", "target", "background"]
 _SUMS = ", ".join(f"{name} long" for name in _NAMES)
 _DEALT = f"bucket long, first_row long, words binary, pairs binary, places binary, sums array<struct<{_SUMS}>>"
+_RETURNED = f"first_row long, texts binary, target binary, background binary, sums array<struct<{_SUMS}>>"
 
 
 @dataclass(frozen=True)
@@ -158,8 +161,8 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame, bucket_wor
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     examples = target.select(F.lit(-1).cast("long").alias("row"), F.lit(None).cast("long").alias("doc_id"), "text")
     sums = (rows.mapInArrow(deal, _DEALT).unionByName(examples.mapInArrow(deal, _DEALT))
-            .groupBy("bucket").applyInArrow(score, _SUMS)
-            .groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[F.sum(c).alias(c) for c in ("n_words", "target", "background")]))
+            .groupBy("bucket").applyInArrow(score, _RETURNED)
+            .groupBy("first_row").applyInArrow(_added_up, _SUMS))
     starts = words.counts[:, words.keys == START].sum(axis=1) * totals.scales()
     losses = [F.when(F.col("n_words") > 0, (F.col(c) / UNIT + float(np.log(n + BACKOFF))) / F.col("n_words"))
               for c, n in zip(("target", "background"), starts)]
@@ -215,9 +218,26 @@ def _scored(bucket: pa.Table, totals: Totals, words: Frequent) -> pa.Table:
     word_counts[:, common] = words.counts[:, common_at[common]]
     _, pair_at, pair_counts = count(pair)
     losses = totals.losses(word_counts[:, word_at[general]], pair_counts[:, pair_at[general]], (place[general] & 1).astype(bool))
-    rows, at = np.unique(first_row[general] + (place[general] >> 1), return_inverse=True)
-    added = [np.bincount(at, x, len(rows)).astype(np.int64) for x in losses]
-    here = pa.table([pa.array(rows, pa.int64()), pa.nulls(len(rows), pa.int64()), pa.array(np.zeros(len(rows), np.int64)),
-                     *map(pa.array, added)], _NAMES)
-    brought = [pa.table(c.flatten().flatten(), _NAMES) for c in bucket.column("sums").chunks]
-    return pa.concat_tables([here, *brought])
+    rows, begins, at = np.unique(first_row[general] + (place[general] >> 1), return_index=True, return_inverse=True)
+    owners = first_row[general][begins]
+    slices_here, cuts = np.unique(owners, return_index=True)
+    # Whole numbers that are rounded to 24 bits stay whole, so their order doesn't matter either.
+    columns = [(rows - owners).astype("<u2"), *[np.bincount(at, x, len(rows)).astype("<f4") for x in losses]]
+    blobs = [[part.tobytes() for part in np.split(x, cuts[1:])] if len(rows) else [] for x in columns]
+    brought = bucket.filter(pc.greater(pc.list_value_length(bucket.column("sums")), 0))
+    names = ["first_row", "texts", "target", "background", "sums"]
+    here = pa.table([pa.array(slices_here, pa.int64()), *[pa.array(b, pa.binary()) for b in blobs],
+                     pa.nulls(len(slices_here), brought.schema.field("sums").type)], names)
+    none = pa.nulls(len(brought), pa.binary())
+    return pa.concat_tables([here, pa.table([brought.column("first_row"), none, none, none, brought.column("sums")], names)])
+
+
+def _added_up(returned: pa.Table) -> pa.Table:
+    """The texts of a slice, with all that its words add."""
+    sums = pa.Table.from_struct_array(pc.list_flatten(returned.column("sums")))
+    text, *added = (np.frombuffer(b"".join(returned.column(c).drop_null().to_pylist()), t)
+                    for c, t in (("texts", "<u2"), ("target", "<f4"), ("background", "<f4")))
+    for name, x in zip(("target", "background"), added):
+        total = sums.column(name).to_numpy() + np.bincount(text, x, len(sums)).astype(np.int64)
+        sums = sums.set_column(sums.schema.get_field_index(name), name, pa.array(total))
+    return sums
