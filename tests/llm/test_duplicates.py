@@ -9,7 +9,7 @@ from itertools import combinations
 from tests.conftest import data_dir
 from tests.llm.conftest import prose
 from venuescope.llm.exact_dedup import exact_duplicates
-from venuescope.llm.membership import rows_in, rows_not_in
+from venuescope.llm.membership import mark_in, rows_in, rows_not_in
 from venuescope.llm.near_dedup import near_duplicates
 
 
@@ -66,6 +66,8 @@ def test_membership_is_exact_with_a_full_filter(spark):
     rows, keys = spark.range(5000).toDF("k"), spark.range(0, 5000, 3).toDF("k")
     assert rows_in(rows, keys, "k", bits=1 << 15).count() == keys.count()
     assert rows_not_in(rows, keys, "k", bits=1 << 15).count() == 5000 - keys.count()
+    marked = mark_in(rows.union(rows.limit(1).selectExpr("CAST(NULL AS long)")), keys.union(keys), "k", "found", bits=1 << 15).collect()
+    assert len(marked) == 5001 and all(r["found"] == (r["k"] is not None and r["k"] % 3 == 0) for r in marked)
 
 
 def test_groups_of_any_size_learn_their_first_document(spark):

@@ -43,11 +43,11 @@ def test_models_tell_good_from_bad_texts(spark):
 
 
 def test_odd_rows_are_scored(odd_documents, no_documents):
-    scored = {r["doc_id"]: r for r in cross_entropy_difference(odd_documents, odd_documents.where("doc_id < 8")).collect()}
+    scored = {r["doc_id"]: r for r in cross_entropy_difference(odd_documents, "doc_id < 8").collect()}
     assert len(scored) == odd_documents.count() and scored[0]["score"] is None and scored[5]["n_words"] == 30_000
     drawn = resample(odd_documents, odd_documents, share=0.5)
     assert drawn.where("kept").count() == round(odd_documents.count() / 2)
-    assert cross_entropy_difference(no_documents, no_documents).count() == resample(no_documents, no_documents, 0.5).count() == 0
+    assert cross_entropy_difference(no_documents, "doc_id < 8").count() == resample(no_documents, no_documents, 0.5).count() == 0
 
 
 def _losses(texts, model_texts, vocabulary, scale):
@@ -70,7 +70,7 @@ def test_likeness_counts_every_word_and_pair(spark):
     assert vocabulary > 1 << 16
     rows = [(None if i < 2 else i // 2, t) for i, t in enumerate(texts)]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
-    found = cross_entropy_difference(documents, documents.where("doc_id < 30"), bucket_words=50_000).collect()
+    found = cross_entropy_difference(documents, "doc_id < 30", bucket_words=50_000).collect()
     want = zip(_losses(texts, texts[2:60], vocabulary, 1), _losses(texts, texts, vocabulary, 58 / 200))
     assert sorted((r["target_loss"], r["background_loss"]) for r in found) == [pytest.approx(x, abs=1e-6) for x in sorted(want)]
     assert Counter(r["doc_id"] for r in found) == Counter(r[0] for r in rows)

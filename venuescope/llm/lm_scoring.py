@@ -23,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuescope.llm.text import chained, scramble, slices, word_hashes
@@ -34,12 +34,12 @@ BACKOFF = 20.0
 #: Words of text that a bucket holds on average.
 BUCKET_WORDS = 1 << 19
 #: Words and pairs are frequent from one in this many words of either model's texts.
-FREQUENT_WORD, FREQUENT_PAIR = 1 << 12, 1 << 16
+FREQUENT_WORD, FREQUENT_PAIR = 1 << 12, 1 << 20
 #: Stands before the first word of every text.
 START = np.uint64(0)
 #: Losses are added up in whole multiples of one in this many nats, so their order doesn't matter.
 UNIT = 1 << 24
-_SLICE_BYTES, _SLICE_ROWS = 1 << 23, 1 << 15
+_SLICE_BYTES, _SLICE_ROWS = 1 << 23, 1 << 14
 _NAMES = ["row", "doc_id", "n_words", "target", "background"]
 _SUMS = ", ".join(f"{name} long" for name in _NAMES)
 _DEALT = f"bucket long, first_row long, words binary, pairs binary, places binary, sums array<struct<{_SUMS}>>"
@@ -94,17 +94,17 @@ def _bigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return words, previous, offsets
 
 
-def _counted(target: DataFrame, documents: DataFrame, keys: Callable[[list[str | None]], np.ndarray]) -> DataFrame:
+def _counted(rows: DataFrame, keys: Callable[[list[str | None]], np.ndarray]) -> DataFrame:
     """``key`` and its counts ``target`` and ``background``, for the keys that a function finds in a list of texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=_SLICE_BYTES):
-            found, n = np.unique(keys(batch.column("text").to_pylist()), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
+            wanted = batch.column("wanted")
+            for part, counted in ((batch.filter(wanted), 1), (batch.filter(pc.invert(wanted)), 0)):
+                found, n = np.unique(keys(part.column("text").to_pylist()), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n * counted), pa.array(n)],
+                                                 ["key", "target", "background"])
 
-    wanted, general = (t.select("text").mapInArrow(count, "key long, n long") for t in (target, documents))
-    none = F.lit(0).cast("long")
-    return (wanted.select("key", F.col("n").alias("target"), none.alias("background"))
-            .unionByName(general.select("key", none.alias("target"), F.col("n").alias("background")))
+    return (rows.select("text", "wanted").mapInArrow(count, "key long, target long, background long")
             .groupBy("key").agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
 
 
@@ -117,24 +117,27 @@ def _frequent(counts: DataFrame, totals: Totals, one_in: int) -> Frequent:
     return Frequent(keys[order], np.stack([rows.column(c).to_numpy()[order] for c in ("target", "background")]))
 
 
-def cross_entropy_difference(documents: DataFrame, target: DataFrame, bucket_words: int = BUCKET_WORDS) -> DataFrame:
-    """Score every row of ``documents(doc_id, text)`` against ``target(text)``.
+def cross_entropy_difference(documents: DataFrame, target: Column | str, bucket_words: int = BUCKET_WORDS) -> DataFrame:
+    """Score every row of ``documents(doc_id, text)`` against those for which ``target`` holds.
 
     Returns ``doc_id``, ``n_words``, ``target_loss`` and ``background_loss`` (mean per
     word, in nats), and ``score``, their difference. Texts that are null or have no
-    word get ``n_words`` 0 and null losses and score. With an empty target, every
+    word get ``n_words`` 0 and null losses and score. A null ``target`` doesn't hold. Where it never does, every
     word is equally likely under its model. Every row is scored on its own, so
     repeated rows score alike; other columns are ignored, and an empty table
     gives an empty result.
     """
     checkpoint_root(documents.sparkSession)
     context = documents.sparkSession.sparkContext
+    condition = F.expr(target) if isinstance(target, str) else target
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text",
+                            F.coalesce(condition, F.lit(False)).alias("wanted"))
 
     def words_and_starts(texts: list[str | None]) -> np.ndarray:
         words, previous, _ = _bigrams(texts)
         return np.concatenate([words, previous[previous == START]])
 
-    counts = _counted(target, documents, words_and_starts).checkpoint()
+    counts = _counted(rows, words_and_starts).checkpoint()
     size = counts.where(F.col("key") != int(START)).agg(
         F.count(F.lit(1)), F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("background"), F.lit(0))).first()
     totals = Totals(size[0], (size[1], size[2]))
@@ -146,9 +149,9 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame, bucket_wor
         both = shared_words.value.find(word)[0] & shared_words.value.find(previous)[0]
         return chained([previous[both], word[both]])
 
-    pairs = _frequent(_counted(target, documents, pairs_of_frequent_words), totals, FREQUENT_PAIR)
+    pairs = _frequent(_counted(rows, pairs_of_frequent_words), totals, FREQUENT_PAIR)
     shared_pairs = context.broadcast(pairs)
-    n_buckets = sum(totals.words) // bucket_words + 1
+    n_buckets = totals.words[1] // bucket_words + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in slices(batches, max_bytes=_SLICE_BYTES):
@@ -158,9 +161,7 @@ def cross_entropy_difference(documents: DataFrame, target: DataFrame, bucket_wor
     def score(bucket: pa.Table) -> pa.Table:
         return _scored(bucket, totals, shared_words.value)
 
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    examples = target.select(F.lit(-1).cast("long").alias("row"), F.lit(None).cast("long").alias("doc_id"), "text")
-    sums = (rows.mapInArrow(deal, _DEALT).unionByName(examples.mapInArrow(deal, _DEALT))
+    sums = (rows.mapInArrow(deal, _DEALT)
             .groupBy("bucket").applyInArrow(score, _RETURNED)
             .groupBy("first_row").applyInArrow(_added_up, _SUMS))
     starts = words.counts[:, words.keys == START].sum(axis=1) * totals.scales()
@@ -183,43 +184,44 @@ def _dealt(batch: pa.RecordBatch, totals: Totals, words: Frequent, pairs: Freque
     sent = np.flatnonzero(~known)
     sent = sent[np.lexsort((word[sent], bucket[sent]))]
     used, begins = np.unique(bucket[sent], return_index=True)
-    place = (text << 1 | last).astype("<u2")
-    blobs = [[x[part].tobytes() for part in np.split(sent, begins[1:])] if len(sent) else [] for x in (word, pair, place)]
-    sums = []
-    if first_row >= 0:
-        here = totals.losses(words.counts[:, word_at[known]], pairs.counts[:, pair_at[known]], last[known])
-        added = [np.bincount(text[known], x, len(n)).astype(np.int64) for x in here]
-        columns = [batch.column("row"), batch.column("doc_id"), *map(pa.array, (n, *added))]
-        sums = pa.StructArray.from_arrays(columns, _NAMES)
-        used, blobs = np.append(used, first_row % n_buckets), [[*b, b""] for b in blobs]
+    wanted = batch.column("wanted").to_numpy(zero_copy_only=False)
+    place = (text << 2 | wanted[text] << 1 | last).astype("<u2")
+    # A bucket holds so few pairs that 48 bits tell them apart.
+    short = pair.astype("<u8").view("<u2").reshape(-1, 4)[:, :3]
+    blobs = [[x[part].tobytes() for part in np.split(sent, begins[1:])] if len(sent) else [] for x in (word, short, place)]
+    here = totals.losses(words.counts[:, word_at[known]], pairs.counts[:, pair_at[known]], last[known])
+    added = [np.bincount(text[known], x, len(n)).astype(np.int64) for x in here]
+    sums = pa.StructArray.from_arrays([batch.column("row"), batch.column("doc_id"), *map(pa.array, (n, *added))], _NAMES)
+    used, blobs = np.append(used, first_row % n_buckets), [[*b, b""] for b in blobs]
     ends = np.zeros(len(used) + 1, np.int32)
     ends[-1] = len(sums)
-    empty = pa.array([], pa.struct([(c, pa.int64()) for c in _NAMES]))
     return pa.RecordBatch.from_arrays(
         [pa.array(used, pa.int64()), pa.array(np.full(len(used), first_row)), *[pa.array(b, pa.binary()) for b in blobs],
-         pa.ListArray.from_arrays(pa.array(ends), sums if len(sums) else empty)],
+         pa.ListArray.from_arrays(pa.array(ends), sums)],
         ["bucket", "first_row", "words", "pairs", "places", "sums"])
 
 
 def _scored(bucket: pa.Table, totals: Totals, words: Frequent) -> pa.Table:
     """What the words of a bucket add to each text, and the sums that came with them."""
-    word, pair, place = (np.frombuffer(b"".join(bucket.column(c).to_pylist()), t)
-                         for c, t in (("words", "<u8"), ("pairs", "<u8"), ("places", "<u2")))
+    word, short, place = (np.frombuffer(b"".join(bucket.column(c).to_pylist()), t)
+                          for c, t in (("words", "<u8"), ("pairs", "<u2"), ("places", "<u2")))
+    pair = np.zeros((len(word), 4), "<u2")
+    pair[:, :3] = short.reshape(-1, 3)
     lengths = [len(x) // 2 for x in bucket.column("places").to_pylist()]
     first_row = np.repeat(bucket.column("first_row").to_numpy(), lengths)
-    general = first_row >= 0
+    text, wanted = place >> 2, (place >> 1 & 1).astype(bool)
 
     def count(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         distinct, at = np.unique(keys, return_inverse=True)
-        return distinct, at, np.stack([np.bincount(at[of], minlength=len(distinct)) for of in (~general, general)])
+        return distinct, at, np.stack([np.bincount(found, minlength=len(distinct)) for found in (at[wanted], at)])
 
     distinct, word_at, word_counts = count(word)
     common, common_at = words.find(distinct)
     word_counts[:, common] = words.counts[:, common_at[common]]
-    _, pair_at, pair_counts = count(pair)
-    losses = totals.losses(word_counts[:, word_at[general]], pair_counts[:, pair_at[general]], (place[general] & 1).astype(bool))
-    rows, begins, at = np.unique(first_row[general] + (place[general] >> 1), return_index=True, return_inverse=True)
-    owners = first_row[general][begins]
+    _, pair_at, pair_counts = count(pair.view("<u8")[:, 0])
+    losses = totals.losses(word_counts[:, word_at], pair_counts[:, pair_at], (place & 1).astype(bool))
+    rows, begins, at = np.unique(first_row + text, return_index=True, return_inverse=True)
+    owners = first_row[begins]
     slices_here, cuts = np.unique(owners, return_index=True)
     # Whole numbers that are rounded to 24 bits stay whole, so their order doesn't matter either.
     columns = [(rows - owners).astype("<u2"), *[np.bincount(at, x, len(rows)).astype("<f4") for x in losses]]

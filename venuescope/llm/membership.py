@@ -69,3 +69,13 @@ def rows_not_in(rows: DataFrame, keys: DataFrame, key: str, bits: int = FILTER_B
     certain = marked.where(~F.col("__possible")).drop("__possible")
     checked = marked.where("__possible").drop("__possible").join(unwanted, key, "left_anti")
     return certain.unionByName(checked)
+
+
+def mark_in(rows: DataFrame, keys: DataFrame, key: str, name: str, bits: int = FILTER_BITS) -> DataFrame:
+    """Add ``name``: whether ``key`` is in the column of that name in ``keys``; only rows that may be are shuffled."""
+    wanted = keys.select(key).distinct()
+    marked = mark_possible(rows, key, name, bloom_filter(wanted, key, bits), bits)
+    found = wanted.select(F.col(key).alias(_KEY))
+    checked = (marked.where(name).join(found, F.col(key) == F.col(_KEY), "left")
+               .withColumn(name, F.col(_KEY).isNotNull()).drop(_KEY))
+    return marked.where(~F.col(name)).unionByName(checked)

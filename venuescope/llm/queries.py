@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from venuescope.llm import alignment, language, licenses, lm_scoring, mixture, near_dedup, packing, quality_rules, quality_sampling, url_trust, vector_search, whitening
 from venuescope.llm import exact_dedup as exact
-from venuescope.llm.membership import rows_in
+from venuescope.llm.membership import mark_in, rows_in
 
 #: The share of documents that importance resampling keeps.
 SAMPLED_SHARE = 0.8
@@ -23,10 +23,9 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def _good_texts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Documents that are labelled as good and not as toxic."""
-    good = _table(spark, source_dir, "labels").where("quality = 1 AND toxic = 0")
-    return rows_in(_table(spark, source_dir, "documents").select("doc_id", "text"), good, "doc_id")
+def _good_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labels of documents that are good and not toxic."""
+    return _table(spark, source_dir, "labels").where("quality = 1 AND toxic = 0")
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,7 +44,9 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """A sample of the documents, drawn for their likeness to those labelled as good."""
-    return quality_sampling.resample(_table(spark, source_dir, "documents"), _good_texts(spark, source_dir), SAMPLED_SHARE)
+    documents = _table(spark, source_dir, "documents")
+    good = rows_in(documents.select("doc_id", "text"), _good_labels(spark, source_dir), "doc_id")
+    return quality_sampling.resample(documents, good, SAMPLED_SHARE)
 
 
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,7 +84,8 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def target_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's cross-entropy difference against those labelled as good."""
-    return lm_scoring.cross_entropy_difference(_table(spark, source_dir, "documents"), _good_texts(spark, source_dir))
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return lm_scoring.cross_entropy_difference(mark_in(documents, _good_labels(spark, source_dir), "doc_id", "good"), "good")
 
 
 def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
