@@ -18,12 +18,12 @@ their counts are broadcast.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from venuescope.llm.text import chained, scramble, slices, word_hashes
@@ -48,10 +48,10 @@ _RETURNED = f"first_row long, texts binary, target binary, background binary, su
 
 @dataclass(frozen=True)
 class Totals:
-    """Size of the vocabulary, and the words of the target and of all texts."""
+    """The words of the target and of all texts, and how many distinct ones there are."""
 
-    vocabulary: int
     words: tuple[int, int]
+    vocabulary: int = 0
 
     def losses(self, words: np.ndarray, pairs: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
         """What occurrences of words add to their texts' losses under both models, in units.
@@ -108,13 +108,15 @@ def _counted(rows: DataFrame, keys: Callable[[list[str | None]], np.ndarray]) ->
             .groupBy("key").agg(F.sum("target").alias("target"), F.sum("background").alias("background")))
 
 
-def _frequent(counts: DataFrame, totals: Totals, one_in: int) -> Frequent:
+def _frequent(counts: DataFrame, totals: Totals, one_in: int) -> tuple[Frequent, int]:
+    """The frequent keys, and the number of all keys but the start."""
     least = [max(1, size / one_in) for size in totals.words]
-    rows = counts.where((F.col("target") >= least[0]) | (F.col("background") >= least[1])
-                        | (F.col("key") == int(START))).toArrow()
+    seen = Observation()
+    rows = (counts.observe(seen, F.count_if(F.col("key") != int(START)).alias("n"))
+            .where((F.col("target") >= least[0]) | (F.col("background") >= least[1]) | (F.col("key") == int(START))).toArrow())
     keys = rows.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return Frequent(keys[order], np.stack([rows.column(c).to_numpy()[order] for c in ("target", "background")]))
+    return Frequent(keys[order], np.stack([rows.column(c).to_numpy()[order] for c in ("target", "background")])), seen.get["n"]
 
 
 def cross_entropy_difference(documents: DataFrame, target: Column | str, bucket_words: int = BUCKET_WORDS) -> DataFrame:
@@ -137,11 +139,11 @@ def cross_entropy_difference(documents: DataFrame, target: Column | str, bucket_
         words, previous, _ = _bigrams(texts)
         return np.concatenate([words, previous[previous == START]])
 
-    counts = _counted(rows, words_and_starts).checkpoint()
-    size = counts.where(F.col("key") != int(START)).agg(
-        F.count(F.lit(1)), F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("background"), F.lit(0))).first()
-    totals = Totals(size[0], (size[1], size[2]))
-    words = _frequent(counts, totals, FREQUENT_WORD)
+    n_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    size = rows.agg(F.sum(F.when(F.col("wanted"), n_words)), F.sum(n_words)).first()
+    totals = Totals((size[0] or 0, size[1] or 0))
+    words, vocabulary = _frequent(_counted(rows, words_and_starts), totals, FREQUENT_WORD)
+    totals = replace(totals, vocabulary=vocabulary)
     shared_words = context.broadcast(words)
 
     def pairs_of_frequent_words(texts: list[str | None]) -> np.ndarray:
@@ -149,7 +151,7 @@ def cross_entropy_difference(documents: DataFrame, target: Column | str, bucket_
         both = shared_words.value.find(word)[0] & shared_words.value.find(previous)[0]
         return chained([previous[both], word[both]])
 
-    pairs = _frequent(_counted(rows, pairs_of_frequent_words), totals, FREQUENT_PAIR)
+    pairs, _ = _frequent(_counted(rows, pairs_of_frequent_words), totals, FREQUENT_PAIR)
     shared_pairs = context.broadcast(pairs)
     n_buckets = totals.words[1] // bucket_words + 1
 

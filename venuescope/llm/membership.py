@@ -14,10 +14,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuescope.storage import checkpoint_root
+
 #: 16 MB when every block is in use.
 FILTER_BITS = 1 << 27
 _WORDS_PER_BLOCK = 512
 _BLOCK, _WORDS, _KEY = "__filter_block", "__filter_words", "__filter_key"
+_MISTAKEN = "__filter_mistaken"
 _PROBES = 4
 
 
@@ -72,10 +75,18 @@ def rows_not_in(rows: DataFrame, keys: DataFrame, key: str, bits: int = FILTER_B
 
 
 def mark_in(rows: DataFrame, keys: DataFrame, key: str, name: str, bits: int = FILTER_BITS) -> DataFrame:
-    """Add ``name``: whether ``key`` is in the column of that name in ``keys``; only rows that may be are shuffled."""
+    """Add ``name``: whether ``key`` is in the column of that name in ``keys``; null isn't.
+
+    A second filter holds the keys that the first lets through by mistake, found from the keys alone.
+    Rows that hit only the first are certain, so whole rows are shuffled only if they hit both.
+    """
+    checkpoint_root(rows.sparkSession)
     wanted = keys.select(key).distinct()
-    marked = mark_possible(rows, key, name, bloom_filter(wanted, key, bits), bits)
-    found = wanted.select(F.col(key).alias(_KEY))
-    checked = (marked.where(name).join(found, F.col(key) == F.col(_KEY), "left")
+    listed = bloom_filter(wanted, key, bits).checkpoint()
+    let_through = mark_possible(rows.select(key), key, name, listed, bits).where(name).select(key).distinct()
+    mistakes = bloom_filter(let_through.join(wanted, key, "left_anti"), key, bits).checkpoint()
+    marked = mark_possible(mark_possible(rows, key, name, listed, bits), key, _MISTAKEN, mistakes, bits)
+    unsure = F.col(name) & F.col(_MISTAKEN)
+    checked = (marked.where(unsure).join(wanted.select(F.col(key).alias(_KEY)), F.col(key) == F.col(_KEY), "left")
                .withColumn(name, F.col(_KEY).isNotNull()).drop(_KEY))
-    return marked.where(~F.col(name)).unionByName(checked)
+    return marked.where(~unsure).unionByName(checked).drop(_MISTAKEN)
