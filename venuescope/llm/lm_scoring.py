@@ -39,7 +39,7 @@ FREQUENT_WORD, FREQUENT_PAIR = 1 << 12, 1 << 20
 START = np.uint64(0)
 #: Losses are added up in whole multiples of one in this many nats, so their order doesn't matter.
 UNIT = 1 << 24
-_SLICE_BYTES, _SLICE_ROWS = 1 << 23, 1 << 14
+_SLICE_BYTES, _SLICE_ROWS = 1 << 22, 1 << 14
 _NAMES = ["row", "doc_id", "n_words", "target", "background"]
 _SUMS = ", ".join(f"{name} long" for name in _NAMES)
 _DEALT = f"bucket long, first_row long, words binary, pairs binary, places binary, sums array<struct<{_SUMS}>>"
