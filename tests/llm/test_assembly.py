@@ -7,11 +7,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.conftest import data_dir
+from venuescope.llm import vector_search
 from venuescope.llm.licenses import license_notices
 from venuescope.llm.mixture import mix
 from venuescope.llm.packing import pack
@@ -163,3 +165,13 @@ def test_vector_search_keeps_large_vectors_and_exact_scores(spark):
         want |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
     assert max(score for *_, score in want) > 1 << 53
     assert {tuple(r) for r in top_k(table, table.where("vec_id % 20 = 0")).collect()} == want
+
+
+def test_a_task_returns_each_querys_best_of_all_its_shelves():
+    values = pa.array(np.random.default_rng(2).normal(size=(900, 4)).tolist())
+    vectors = pa.RecordBatch.from_arrays([pa.array(range(900)), values], ["vec_id", "embedding"])
+    (queries,) = vector_search._packed(iter([vectors.slice(0, 5)]), 5)
+    met = [pa.RecordBatch.from_arrays([*shelf.columns, *queries.columns[1:]], ["dims", "ids", "vectors", "query_ids", "queries"])
+           for shelf in vector_search._packed(iter([vectors]), 300)]
+    found = pa.Table.from_batches(vector_search._searched(iter(met), 10))
+    assert len(met) == 3 and found.num_rows == 5 * 10
