@@ -17,8 +17,7 @@ from venuescope.llm.exact_dedup import exact_duplicates
 from venuescope.llm.membership import rows_not_in
 from venuescope.llm.mixture import mix
 from venuescope.llm.near_dedup import near_duplicates
-from venuescope.llm.stored import stored
-from venuescope.storage import checkpoint_root
+from venuescope.storage import checkpoint_root, stored
 
 #: Documents whose language is less certain than this are rejected.
 LEAST_CERTAIN = 0.5
