@@ -12,7 +12,7 @@ from venuescope.plans import answers
 from venuescope.plans.etl import run_etl
 from venuescope.plans.serving import run_serving
 from venuescope.plans.training import run_training
-from venuescope.sources.snapshots import dataset_path, land_snapshots, read_dataset, read_snapshots, write_dataset
+from venuescope.sources.snapshots import contents, dataset_path, land_snapshots, read_dataset, read_snapshots, write_dataset
 from venuescope.sources.tables import conform, read_sources
 from venuescope.storage import data_root, remove_own_folder
 
@@ -91,3 +91,15 @@ def test_rewritten_datasets_keep_two_versions(spark, scratch_dir):
 def test_folders_of_others_are_not_removed(spark, scratch_dir):
     remove_own_folder(spark, scratch_dir)
     assert os.path.isdir(scratch_dir)
+
+
+def test_contents_tell_tables_apart(spark):
+    def of(*rows):
+        table = spark.createDataFrame(rows, "id long, list array<double>")
+        return table.agg(*contents(table)).first()
+
+    nan = float("nan")
+    table = [(1, [1.0, 2.0]), (2, None), (3, [nan])]
+    assert of(*table) == of(*reversed(table))
+    others = [[(1, [2.0, 1.0]), *table[1:]], [table[0], (2, []), table[2]], [*table[:2], (3, [None])], [*table, table[0]]]
+    assert all(of(*other) != of(*table) for other in others)
