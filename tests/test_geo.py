@@ -97,3 +97,11 @@ def test_sql_functions_agree_with_columns(spark):
     cols = df.select(geo.geohash("lat", "lon", 4).alias("g"),
                      geo.approx_distance_km("lat", "lon", F.lit(42.6), F.lit(-5.6)).alias("d")).collect()
     assert [tuple(r) for r in sql] == [tuple(r) for r in cols]
+
+
+def test_cells_are_built_of_few_columns(spark, monkeypatch):
+    """Tables of constants reach Spark as one text; a column for each value would take the driver seconds."""
+    made, lit = [], F.lit
+    monkeypatch.setattr(F, "lit", lambda value: made.append(value) or lit(value))
+    geo.geohash("lat", "lon", 4)
+    assert len(made) < 50
