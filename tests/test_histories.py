@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from venuescope.operators import profiles as prof
-from venuescope.operators.checkins import short_timelines
+from venuescope.operators.checkins import enriched_checkins, short_timelines
+from venuescope.sources.snapshots import contents
 from venuescope.sources.tables import read_sources
 
 
@@ -30,3 +31,17 @@ def test_short_timelines_are_grouped_where_they_are(spark):
     shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
                 for df in (rated, rated.groupBy("user_id").agg(F.collect_list("id")))]
     assert shuffles[0] == shuffles[1]
+
+
+def test_timelines_and_statistics_of_busy_users_equal_those_of_others(spark):
+    s = read_sources(spark, data_dir("sf0.001"))
+    for found in ([enriched_checkins(s.checkins, s.venues, size) for size in (2, 100_000)],
+                  [prof.checkins_rollup(s.checkins, s.venues, s.ratings, page_size=size) for size in (2, 100_000)]):
+        assert _same(*found) and not found[0].isEmpty()
+
+
+def test_checkins_of_ordinary_users_are_sent_to_their_tasks_once(spark):
+    s = read_sources(spark, data_dir("sf0.001"))
+    plan = enriched_checkins(s.checkins, s.venues)._jdf.queryExecution().executedPlan().toString()
+    short = plan[:plan.index("LeftSemi")]
+    assert short.count("Exchange hashpartitioning(user_id") == 1
