@@ -45,3 +45,12 @@ def test_checkins_of_ordinary_users_are_sent_to_their_tasks_once(spark):
     plan = enriched_checkins(s.checkins, s.venues)._jdf.queryExecution().executedPlan().toString()
     short = plan[:plan.index("LeftSemi")]
     assert short.count("Exchange hashpartitioning(user_id") == 1
+
+
+def test_stored_profiles_are_linked_like_those_just_made(spark):
+    s = read_sources(spark, data_dir("sf0.001"))
+    busy = prof.busy_users(s.checkins, s.ratings, s.socialgraph, 60)
+    linked = prof.link_stored_profiles(prof.user_profiles(s.users, s.venues, s.checkins, s.ratings, s.socialgraph, 60), s.socialgraph, busy)
+    want = prof.linked_profiles(s.users, s.venues, s.checkins, s.ratings, s.socialgraph, 60)
+    found, expected = (df.agg(*contents(df)).first() for df in (linked, want))
+    assert found == expected and found["rows"] > 0 and not busy.isEmpty()
