@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from venuescope.plans import answers
@@ -29,3 +30,17 @@ def test_timeline_shuffles_check_ins_once(spark):
     physical = _plan(df)
     assert physical.count("Exchange hashpartitioning(user_id") >= 1
     assert "rangepartitioning" not in physical
+
+
+def _tasks(df) -> int:
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+@pytest.mark.parametrize("name", ["friend_venue_stats", "friend_recommendations_top10"])
+def test_sums_over_friends_are_not_merged_into_few_tasks(spark, name):
+    plan = getattr(answers, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+
+
+def test_sums_over_friends_are_spread_over_tasks(spark):
+    assert _tasks(answers.friend_venue_stats(spark, data_dir("sf0.001"))) > 1

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuescope.functions.times import floor_days_between
-from venuescope.operators.ordering import descending_bucket, position_within, rank_within
+from venuescope.operators.ordering import descending_bucket, position_within, rank_within, spread
 from venuescope.operators.ratings import pair_ratings, profile_users, visits
 
 SCORE_DECIMALS = 9
@@ -74,7 +74,8 @@ def friend_venue_stats(users: DataFrame, checkins: DataFrame, ratings: DataFrame
     """
     edges = weighted_profile_edges(users, checkins, socialgraph)
     fs = _friend_side(profile_pair_stats(users, checkins, ratings))
-    j = edges.join(fs, "friend_id")
+    # Few friends share a venue, so adding up before the rows are moved would only cost memory.
+    j = spread(edges.join(fs, "friend_id"), "user_id", "venue_id")
     w = F.col("weight")
     rated_w = F.when(F.col("f_rating").isNotNull(), w)
     return j.groupBy("user_id", "venue_id").agg(
@@ -104,7 +105,7 @@ def score_friend_venues(pairs: DataFrame, edges: DataFrame, top: int | None = No
     ``edges``: profile-to-profile edges (user_id, friend_id, weight).
     """
     fs = _friend_side(pairs).where(F.col("f_rating").isNotNull())
-    contrib = edges.join(fs, "friend_id").groupBy("user_id", "venue_id").agg(
+    contrib = spread(edges.join(fs, "friend_id"), "user_id", "venue_id").groupBy("user_id", "venue_id").agg(
         (F.sum(F.col("weight") * F.col("f_rating")) / F.sum("weight")).alias("f"))
     own = pairs.select("user_id", "venue_id", F.col("rating").alias("own"))
     scored = contrib.join(own, ["user_id", "venue_id"], "left")
