@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from venuescope.plans import answers
+from venuescope.sources.snapshots import contents
 
 SCORERS = ["friend_recommendations", "next_place", "friend_closeness", "user_trajectory",
            "enriched_checkins", "checkins_rollup", "travel_distance", "friend_venue_stats"]
@@ -44,3 +45,14 @@ def test_sums_over_friends_are_not_merged_into_few_tasks(spark, name):
 
 def test_sums_over_friends_are_spread_over_tasks(spark):
     assert _tasks(answers.friend_venue_stats(spark, data_dir("sf0.001"))) > 1
+
+
+def test_profiles_of_a_cohort_are_made_from_its_own_and_its_friends_rows(spark, monkeypatch):
+    sizes, make = [], answers.prof.linked_profiles
+    monkeypatch.setattr(answers.prof, "linked_profiles", lambda *tables: sizes.append(tables[2].count()) or make(*tables))
+    found = answers.top_active_linked_profiles(spark, data_dir("sf0.001"))
+    s = answers.read_sources(spark, data_dir("sf0.001"))
+    want = answers.ranking.in_cohort(make(s.users, s.venues, s.checkins, s.ratings, s.socialgraph), answers.top_active_users(spark, data_dir("sf0.001")), col="id")
+    found, want = (df.agg(*contents(df)).first() for df in (found, want))
+    assert found == want and found["rows"] > 0
+    assert sizes[0] < s.checkins.count()
