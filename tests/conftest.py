@@ -41,3 +41,19 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="venuescope-run-")
+
+
+@pytest.fixture(scope="session")
+def small_tables(spark):
+    """A folder with the five source tables of 30 users, who each list one friend and have ten check-ins."""
+    folder = tempfile.mkdtemp(prefix="venuescope-tables-")
+    places = [(i, 10.0 + i / 10, 20.0) for i in range(1, 31)]
+    visits = [(i, i % 30 + 1, i * 7 % 20 + 1, 10.0, 20.0, f"2012-04-{i % 28 + 1:02} 17:43:50") for i in range(300)]
+    for name, rows, columns in (
+            ("users", places, "id long, latitude double, longitude double"),
+            ("venues", places[:20], "id long, latitude double, longitude double"),
+            ("checkins", visits, "id long, user_id long, venue_id long, latitude double, longitude double, created_at string"),
+            ("ratings", [(user, venue, i % 6) for i, user, venue, *_ in visits[:200]], "user_id long, venue_id long, rating long"),
+            ("socialgraph", [(i, i % 30 + 1) for i in range(1, 31)], "first_user_id long, second_user_id long")):
+        spark.createDataFrame(rows, columns).write.parquet(f"{folder}/{name}.parquet")
+    return folder

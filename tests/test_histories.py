@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from venuescope.operators import ordering
 from venuescope.operators import profiles as prof
 from venuescope.operators.checkins import enriched_checkins, short_timelines
 from venuescope.sources.snapshots import contents
@@ -54,3 +55,13 @@ def test_stored_profiles_are_linked_like_those_just_made(spark):
     want = prof.linked_profiles(s.users, s.venues, s.checkins, s.ratings, s.socialgraph, 60)
     found, expected = (df.agg(*contents(df)).first() for df in (linked, want))
     assert found == expected and found["rows"] > 0 and not busy.isEmpty()
+
+
+def test_very_many_rows_are_gathered_in_more_tasks(spark, small_tables, monkeypatch):
+    s = read_sources(spark, small_tables)
+    few = prof.checkin_history(s.checkins, s.venues, s.ratings)
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
+    many = prof.checkin_history(s.checkins, s.venues, s.ratings)
+    tasks = (s.checkins.count() + s.ratings.count()) // 10
+    assert f", {tasks}), REPARTITION_BY_NUM" in many._jdf.queryExecution().executedPlan().toString()
+    assert _same(_entries(few, "user_id", "page"), _entries(many, "user_id", "page"))

@@ -38,21 +38,21 @@ def _tasks(df) -> int:
 
 
 @pytest.mark.parametrize("name", ["friend_venue_stats", "friend_recommendations_top10"])
-def test_sums_over_friends_are_not_merged_into_few_tasks(spark, name):
-    plan = getattr(answers, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+def test_sums_over_friends_are_not_merged_into_few_tasks(spark, small_tables, name):
+    plan = getattr(answers, name)(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
 
 
-def test_sums_over_friends_are_spread_over_tasks(spark):
-    assert _tasks(answers.friend_venue_stats(spark, data_dir("sf0.001"))) > 1
+def test_sums_over_friends_are_spread_over_tasks(spark, small_tables):
+    assert _tasks(answers.friend_venue_stats(spark, small_tables)) > 1
 
 
-def test_profiles_of_a_cohort_are_made_from_its_own_and_its_friends_rows(spark, monkeypatch):
+def test_profiles_of_a_cohort_are_made_from_its_own_and_its_friends_rows(spark, small_tables, monkeypatch):
     sizes, make = [], answers.prof.linked_profiles
     monkeypatch.setattr(answers.prof, "linked_profiles", lambda *tables: sizes.append(tables[2].count()) or make(*tables))
-    found = answers.top_active_linked_profiles(spark, data_dir("sf0.001"))
-    s = answers.read_sources(spark, data_dir("sf0.001"))
-    want = answers.ranking.in_cohort(make(s.users, s.venues, s.checkins, s.ratings, s.socialgraph), answers.top_active_users(spark, data_dir("sf0.001")), col="id")
+    found = answers.top_active_linked_profiles(spark, small_tables)
+    s = answers.read_sources(spark, small_tables)
+    want = answers.ranking.in_cohort(make(s.users, s.venues, s.checkins, s.ratings, s.socialgraph), answers.top_active_users(spark, small_tables), col="id")
     found, want = (df.agg(*contents(df)).first() for df in (found, want))
     assert found == want and found["rows"] > 0
     assert sizes[0] < s.checkins.count()
