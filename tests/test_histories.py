@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from venuescope.operators import ordering
 from venuescope.operators import profiles as prof
 from venuescope.operators.checkins import enriched_checkins, short_timelines
+from venuescope.operators.scoring import friend_recommendations_from_profiles
 from venuescope.sources.snapshots import contents
 from venuescope.sources.tables import read_sources
 
@@ -65,3 +68,11 @@ def test_very_many_rows_are_gathered_in_more_tasks(spark, small_tables, monkeypa
     tasks = (s.checkins.count() + s.ratings.count()) // 10
     assert f", {tasks}), REPARTITION_BY_NUM" in many._jdf.queryExecution().executedPlan().toString()
     assert _same(_entries(few, "user_id", "page"), _entries(many, "user_id", "page"))
+
+
+def test_ratings_of_friends_are_moved_once(spark, small_tables):
+    s = read_sources(spark, small_tables)
+    linked = prof.linked_profiles(s.users, s.venues, s.checkins, s.ratings, s.socialgraph)
+    plan = friend_recommendations_from_profiles(linked)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(user_id#\d+L, venue_id#\d+L, \d+\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"hashpartitioning\(user_id#\d+L, (venue_id#\d+L, )?friend_id", plan)

@@ -241,9 +241,10 @@ def friend_recommendations_from_profiles(linked: DataFrame) -> DataFrame:
         F.col("id").alias("user_id"), F.explode("friends_profile").alias("el"))
     fc = el.select("user_id", F.col("el.user_id").alias("friend_id"), F.col("el.edge").alias("edge"),
                    F.explode("el.chks").alias("c"))
-    per_element = (fc.where(F.col("c.venue_id").isNotNull() & F.col("c.rating").isNotNull())
-                   .groupBy("user_id", "friend_id", "edge", F.col("c.venue_id").alias("venue_id"))
-                   .agg(F.max("c.rating").alias("r")))
+    rated = (fc.where(F.col("c.venue_id").isNotNull() & F.col("c.rating").isNotNull())
+             .select("user_id", "friend_id", "edge", F.col("c.venue_id").alias("venue_id"), F.col("c.rating").alias("rating")))
+    # Both sums below find their rows where this sends them.
+    per_element = spread(rated, "user_id", "venue_id").groupBy("user_id", "venue_id", "friend_id", "edge").agg(F.max("rating").alias("r"))
     contrib = per_element.groupBy("user_id", "venue_id").agg(F.avg("r").alias("f"))
     scored = contrib.join(own, ["user_id", "venue_id"], "left")
     return _rank_friend_scores(scored, None)
